@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,22 +44,20 @@ def build_session(master: str | None = None, app_name: str = "shiftcast",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``; raises when the session has none, since
-    lineage cuts must land on storage every executor can reach.
+    Read from ``spark.checkpoint.dir``. A cluster session without one fails,
+    since lineage cuts must land on storage every executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return root
+    return ensure_checkpoint_dir(spark)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` only when none is set."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """Use the configured checkpoint folder; only a local-mode session without one gets ``fallback``
+    (a fresh temporary folder when not given). A cluster session must name a shared folder."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = fallback
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+        root = fallback or tempfile.mkdtemp(prefix="shiftcast-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
@@ -72,3 +71,25 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def output_dir(spark: SparkSession) -> str | None:
     """Folder for job side outputs (reports, exports), if the session names one."""
     return spark.conf.get(OUTPUT_DIR_CONF, None) or None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Zips the installed package and adds it with ``addPyFile``; a no-op when the
+    package was already shipped to this application.
+    """
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="shiftcast-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "shiftcast"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
