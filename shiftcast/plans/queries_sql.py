@@ -192,6 +192,15 @@ ELIGIBLE_SHIFTS = _with(SHIFTS_CTE) + "SELECT * FROM ok_shifts"
 
 DAILY_LEDGER_TOTALS = _with(SHIFTS_CTE, RECORDS_CTE, TOTALS_CTE) + "SELECT * FROM totals"
 
+UPSERT_DAILY_TOTALS = _with(SHIFTS_CTE, RECORDS_CTE) + f"""SELECT s.location_id, s.day,
+  sum(CASE WHEN ledger = 'sales' THEN amount END) AS total_sales,
+  sum(CASE WHEN ledger = 'tips' THEN amount END) AS total_tips,
+  count(*) FILTER (WHERE ledger = 'sales') AS n_sales_records,
+  count(*) FILTER (WHERE ledger = 'tips') AS n_tip_records,
+  max(created_at) AS last_record_at,
+  count(DISTINCT {_utc_day('created_at')}) AS n_revisions
+FROM records r JOIN ok_shifts s USING (shift_id) GROUP BY ALL"""
+
 SALES_DAY_SPINE = _with(SHIFTS_CTE) + "SELECT DISTINCT day FROM ok_shifts WHERE shift_id IN (SELECT shift_id FROM shift_sales)"
 
 _NET_CTES = (LOCS_CTE, SHIFTS_CTE, RECORDS_CTE, TOTALS_CTE, NETTED_CTE)
@@ -410,6 +419,7 @@ _QUERIES = {
     "eligible_locations": ELIGIBLE_LOCATIONS,
     "eligible_shifts": ELIGIBLE_SHIFTS,
     "daily_ledger_totals": DAILY_LEDGER_TOTALS,
+    "upsert_daily_totals": UPSERT_DAILY_TOTALS,
     "sales_day_spine": SALES_DAY_SPINE,
     "net_event_amounts": NET_EVENT_AMOUNTS,
     "event_netting_impact": EVENT_NETTING_IMPACT,
