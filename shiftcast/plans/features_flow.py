@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.operators import features, impute, metrics, rolling, scaling, split, weather
+from shiftcast.operators import features, impute, metrics, open_days, rolling, scaling, split, weather
 from shiftcast.plans import landed, ledger_flow, stations_flow
+from shiftcast.session import materialize
 
 KEY = ["location_id", "date"]
 
@@ -82,6 +83,17 @@ def enrich_panel_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame
         "temperature", "rain_flag", "storm_flag")
 
 
+OPEN_DAY_COLUMNS = ("is_open", "days_open_this_week", "pct_open_week", "ma_7", "ma_28", "n_obs_7", "n_obs_28",
+                    "ma_dow_4", "ewma_03", "city_ma_7", "global_mean", "ma_7_fallback", "baseline")
+
+
+def open_day_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History features over open days only, with the open-day flag and weekly open-day counts."""
+    marked = open_days.mark_open_days(landed.enriched_table(spark, tables_dir))
+    imputed = materialize(impute.impute_sales_tips(marked), "open-day-panel")
+    return open_days.open_day_features(imputed).select(*KEY, "city_id", "daily_tips", *OPEN_DAY_COLUMNS)
+
+
 def build_feature_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_frame(landed.enriched_imputed(spark, tables_dir))
 

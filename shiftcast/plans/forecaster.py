@@ -18,7 +18,7 @@ from shiftcast.model import network as nw
 from shiftcast.model import store
 from shiftcast.model.train import TrainResult, fit, history_frame, predict_frame
 from shiftcast.operators import encode, features, impute, metrics, scaling, split, weather
-from shiftcast.session import scratch_path
+from shiftcast.session import materialize, scratch_path
 from shiftcast.sources.panel import read_panel_export
 from shiftcast.sources.weather_files import read_weather_files
 
@@ -33,13 +33,6 @@ def feature_frame_for(panel: DataFrame, weather_df: DataFrame) -> DataFrame:
     return features.feature_frame(impute.impute_sales_tips(enriched))
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write to the shared checkpoint folder and read back: a lineage cut that survives lost executors."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def model_rows(frame: DataFrame, scaler_vals, dictionaries: DataFrame) -> DataFrame:
     """Scaled features, id codes, base and label per frame row (split kept when present)."""
     locs = dictionaries.filter(F.col("kind") == "location").select(F.col("id").alias("location_id"),
@@ -110,6 +103,21 @@ def select_best_epoch(spark: SparkSession, tables_dir: str, epochs: int = DEFAUL
     return history_frame(spark, trained.result)
 
 
+def id_dictionaries(panel: DataFrame, fit_before: date = SCORING_START) -> DataFrame:
+    """Location and city code dictionaries fitted on rows dated before ``fit_before``.
+
+    Ids met only on later rows are numbered after the fitted ones, so a model
+    trained on the fitted period can still be applied to them.
+    """
+    return (encode.fit_id_codes(panel, "location_id", "location", fit_before)
+            .unionByName(encode.fit_id_codes(panel, "city_id", "city", fit_before)))
+
+
+def encode_id_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """kind, id, code, seen for every location and city id of the landed panel."""
+    return id_dictionaries(read_panel_export(spark, tables_dir))
+
+
 def save(spark: SparkSession, trained: Trained, path: str) -> None:
     store.save_model(spark, path, trained.result.state, trained.scaler, trained.dictionaries,
                      features.FEATURE_COLUMNS, trained.target_mode, trained.result.best_pass, nw.Hyper(),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.functions import parse_amount, parse_iso_date
 from shiftcast.operators import impute, weather
+from shiftcast.session import materialize
 from shiftcast.sources.panel import read_panel_export
 from shiftcast.sources.tables import read_table
 from shiftcast.sources.weather_files import WEATHER_MEASURES, raw_weather_rows, read_weather_files
@@ -51,14 +52,23 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather.weather_flags(filled_panel_scope(spark, tables_dir))
 
 
+def enriched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enriched panel written once to the shared checkpoint folder.
+
+    Imputation and the history features each read the panel several times;
+    they scan this table instead of repeating the weather join and fills.
+    """
+    return materialize(enriched(spark, tables_dir), "enriched-panel")
+
+
 def imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed panel with missing amounts imputed from tip rates."""
-    return impute.impute_sales_tips(panel(spark, tables_dir))
+    """Landed panel with missing amounts imputed from tip rates, written once."""
+    return materialize(impute.impute_sales_tips(panel(spark, tables_dir)), "imputed-panel")
 
 
 def enriched_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched panel with imputed amounts: the input of the feature frame."""
-    return impute.impute_sales_tips(enriched(spark, tables_dir))
+    """Enriched panel with imputed amounts, written once: the input of the feature frame."""
+    return materialize(impute.impute_sales_tips(enriched_table(spark, tables_dir)), "enriched-imputed-panel")
 
 
 def coverage_audit(spark: SparkSession, tables_dir: str, threshold: float = 90.0) -> tuple[DataFrame, DataFrame]:

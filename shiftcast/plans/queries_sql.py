@@ -123,6 +123,13 @@ def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
+_CODES = """SELECT '{kind}' AS kind, id, row_number() OVER (ORDER BY NOT seen, id) - 1 AS code, seen FROM (
+  SELECT {col} AS id, coalesce(bool_or(date < DATE '2025-03-01'), false) AS seen
+  FROM panel WHERE {col} IS NOT NULL GROUP BY 1)"""
+
+ENCODE_ID_CODES = _with(PANEL_CTE) + _CODES.format(kind="location", col="location_id") + \
+    "\nUNION ALL\n" + _CODES.format(kind="city", col="city_id")
+
 READ_PANEL_EXPORT = _with(PANEL_CTE) + "SELECT * FROM panel"
 
 COERCE_AMOUNT_TEXT = f"""SELECT raw, {_num('raw')} AS value FROM (
@@ -419,6 +426,7 @@ _QUERIES = {
     "eligible_locations": ELIGIBLE_LOCATIONS,
     "eligible_shifts": ELIGIBLE_SHIFTS,
     "daily_ledger_totals": DAILY_LEDGER_TOTALS,
+    "encode_id_codes": ENCODE_ID_CODES,
     "upsert_daily_totals": UPSERT_DAILY_TOTALS,
     "sales_day_spine": SALES_DAY_SPINE,
     "net_event_amounts": NET_EVENT_AMOUNTS,

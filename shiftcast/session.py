@@ -68,6 +68,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def materialize(df, label: str):
+    """Write ``df`` to a fresh folder under the shared checkpoint root and read it back.
+
+    A lineage cut that survives lost executors, and a fan-out point: every
+    consumer of the result scans the written table instead of re-running the
+    plan that made it.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def output_dir(spark: SparkSession) -> str | None:
     """Folder for job side outputs (reports, exports), if the session names one."""
     return spark.conf.get(OUTPUT_DIR_CONF, None) or None

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shiftcast.plans import features_flow, incremental, landed, ledger_flow, stations_flow
+from shiftcast.plans import features_flow, forecaster, incremental, landed, ledger_flow, stations_flow
 from shiftcast.plans.queries_sql import all_sql
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, duckdb_rows, pandas_rows, spark_rows
@@ -24,6 +24,7 @@ CASES = {
     "eligible_locations": (ledger_flow.eligible_locations_report, ["id"]),
     "eligible_shifts": (ledger_flow.eligible_shifts, ["shift_id"]),
     "daily_ledger_totals": (ledger_flow.daily_ledger_totals, ["location_id", "day"]),
+    "encode_id_codes": (forecaster.encode_id_codes, ["kind", "id"]),
     "upsert_daily_totals": (incremental.upsert_daily_totals, ["location_id", "day"]),
     "sales_day_spine": (ledger_flow.sales_day_spine, ["day"]),
     "net_event_amounts": (ledger_flow.net_event_amounts, ["location_id", "day"]),
