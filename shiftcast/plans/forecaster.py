@@ -19,6 +19,7 @@ from shiftcast.model import store
 from shiftcast.model.train import TrainResult, fit, history_frame, predict_frame
 from shiftcast.operators import encode, features, impute, metrics, scaling, split, weather
 from shiftcast.session import materialize, scratch_path
+from shiftcast.sources import writers
 from shiftcast.sources.panel import read_panel_export
 from shiftcast.sources.weather_files import read_weather_files
 
@@ -155,8 +156,8 @@ def write_training_outputs(spark: SparkSession, trained: Trained, preds: DataFra
     """Model, metrics, predictions, loss history and diagnostics of a training run."""
     save(spark, trained, os.path.join(out_dir, "model"))
     weekly = metrics.weekly_rollup(preds, pred="pred_tips")
-    metrics.daily_metrics(preds, pred="pred_tips").write.mode("overwrite").json(os.path.join(out_dir, "metrics_daily"))
-    metrics.weekly_metrics(weekly).write.mode("overwrite").json(os.path.join(out_dir, "metrics_weekly"))
+    writers.write_metrics(metrics.daily_metrics(preds, pred="pred_tips"), metrics.weekly_metrics(weekly),
+                          os.path.join(out_dir, "metrics"))
     preds.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "daily_predictions"))
     weekly.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "weekly_predictions"))
     history_frame(spark, trained.result).write.mode("overwrite").parquet(os.path.join(out_dir, "loss_history"))
