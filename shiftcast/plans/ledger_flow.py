@@ -82,6 +82,7 @@ def dedupe_ledger_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records whose shift is missing from the shifts table, with the reason they were set aside."""
     lg, records = _inputs(spark, tables_dir)
     _, orphans = ledger.clean_ledger_records(records, lg.shifts)
     return orphans

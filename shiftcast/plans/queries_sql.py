@@ -261,6 +261,9 @@ SELECT ledger, "check", n, n / n_records AS share FROM (
 DEDUPE_LEDGER_RECORDS = _DETAIL + \
     "SELECT ledger, record_id, shift_id, amount, created_at FROM d WHERE has_shift"
 
+QUARANTINED_RECORDS = _DETAIL + """SELECT ledger, record_id, shift_id, amount, created_at,
+  'shift_id not in shifts' AS reason FROM d WHERE NOT has_shift"""
+
 LATE_ARRIVAL_PROFILE = _DETAIL + \
     """, x AS (SELECT location_id, epoch_us(created_at) - epoch_us(business_date) AS late_us FROM d WHERE has_shift)
 SELECT location_id, count(*) AS n_records, count(*) FILTER (WHERE late_us > 86400000000) AS n_late,
@@ -436,6 +439,7 @@ _QUERIES = {
     "extract_daily_panel": EXTRACT_DAILY_PANEL,
     "ledger_quality_report": LEDGER_QUALITY_REPORT,
     "dedupe_ledger_records": DEDUPE_LEDGER_RECORDS,
+    "quarantined_records": QUARANTINED_RECORDS,
     "late_arrival_profile": LATE_ARRIVAL_PROFILE,
     "tip_rate_stats": TIP_RATE_STATS,
     "global_tip_rate": GLOBAL_TIP_RATE,

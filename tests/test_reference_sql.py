@@ -34,6 +34,7 @@ CASES = {
     "extract_daily_panel": (ledger_flow.extract_daily_panel, ["location_id", "date"]),
     "ledger_quality_report": (ledger_flow.ledger_quality_report, ["ledger", "check"]),
     "dedupe_ledger_records": (ledger_flow.dedupe_ledger_records, ["ledger", "record_id"]),
+    "quarantined_records": (ledger_flow.quarantined_records, ["ledger", "record_id"]),
     "late_arrival_profile": (ledger_flow.late_arrival_profile, ["location_id"]),
     "tip_rate_stats": (features_flow.tip_rate_stats, ["location_id"]),
     "global_tip_rate": (features_flow.global_tip_rate, None),
