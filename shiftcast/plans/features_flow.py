@@ -211,7 +211,7 @@ def trailing_mean_backtest(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def ledger_panel_with_station_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ledger panel joined to station-derived city weather, gap-filled and flagged."""
     panel = ledger_flow.ledger_panel_doubles(spark, tables_dir)
-    city_w = stations_flow.build_city_weather(spark, tables_dir)
+    city_w = materialize(stations_flow.build_city_weather(spark, tables_dir), "station-city-weather")
     joined = weather.attach_weather(panel.select("date", "location_id", "city_id", "daily_sales", "daily_tips"),
                                     city_w)
     filled = weather.weather_flags(weather.fill_weather_panel_scope(joined))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.operators import ledger
+from shiftcast.session import materialize
 from shiftcast.sources.ledgers import read_ledgers, stack_records
 
 
@@ -64,10 +65,14 @@ def extract_daily_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_panel_doubles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The extracted panel with amounts as doubles, ready for the training-flow operators."""
+    """The extracted panel with amounts as doubles, ready for the training-flow operators.
+
+    Written once to the checkpoint folder: imputation and the history features
+    read it several times, and each read would otherwise redo the extraction.
+    """
     p = extract_daily_panel(spark, tables_dir)
-    return p.withColumns({"daily_sales": F.col("daily_sales").cast("double"),
-                          "daily_tips": F.col("daily_tips").cast("double")})
+    return materialize(p.withColumns({"daily_sales": F.col("daily_sales").cast("double"),
+                                      "daily_tips": F.col("daily_tips").cast("double")}), "ledger-panel")
 
 
 def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
