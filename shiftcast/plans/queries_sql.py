@@ -415,6 +415,58 @@ SELECT city_id, radius_km::INTEGER AS radius_km, rank::INTEGER AS rank, seq, sta
   FROM pairs WHERE dist_km <= radius_km) WHERE rank <= 20"""
 
 
+def _has(col: str, marks: tuple[str, ...]) -> str:
+    return "(" + " OR ".join(f"coalesce(contains({col}, '{m.replace(chr(39), chr(39) * 2)}'), false)" for m in marks) + ")"
+
+
+_SCORED_CTE = f"""scored AS (
+  SELECT city_id, 'radius' AS tier, CAST(radius_km AS DOUBLE) AS step, seq, station_id, station_name, dist_km,
+    (CASE WHEN covers THEN 3 ELSE 0 END) + (CASE WHEN {_has('lower(station_name)', ("airport", "a'"))} THEN 2 ELSE 0 END)
+      AS score, 8 AS keep
+  FROM ({STATIONS_WITHIN_RADIUS})
+  UNION ALL
+  SELECT b.city_id, 'box', CAST(b.pad_deg AS DOUBLE), b.seq, b.station_id, b.station_name, b.dist_km,
+    (CASE WHEN b.covers THEN 3 ELSE 0 END)
+      + (CASE WHEN coalesce(contains(lower(b.station_name), g.city_name), false) THEN 3 ELSE 0 END)
+      + (CASE WHEN {_has('lower(b.station_name)', ("intl", "airport", " a ", " ap ", "cda", "climate"))} THEN 2 ELSE 0 END)
+      + (CASE WHEN {_has('lower(b.station_name)', ("auto",))} THEN 1 ELSE 0 END), 12
+  FROM ({STATIONS_IN_BOX}) b LEFT JOIN ({GEOCODE_CITIES}) g USING (city_id)),
+shortlist AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_id, tier, step
+                   ORDER BY score DESC, dist_km, station_id, seq)::INTEGER AS rank FROM scored)
+  WHERE rank <= keep)"""
+
+STATION_CANDIDATE_SCORES = _with(_SCORED_CTE) + \
+    "SELECT city_id, tier, step, rank, station_id, score::INTEGER AS score, dist_km FROM shortlist"
+
+_SELECTED_CTE = f"""cities AS (SELECT city_id, city_name FROM ({GEOCODE_CITIES}) WHERE lat IS NOT NULL AND lon IS NOT NULL),
+cands AS (
+  SELECT city_id, 'override' AS tier, NULL::DOUBLE AS step, 0 AS t, 0.0 AS s, 0 AS rank, station_id, station_name,
+    NULL::DOUBLE AS dist_km
+  FROM ({APPLY_STATION_OVERRIDES}) WHERE accepted AND city_id IN (SELECT city_id FROM cities)
+  UNION ALL
+  SELECT city_id, tier, step, CASE WHEN tier = 'radius' THEN 1 ELSE 2 END, step, rank, station_id, station_name, dist_km
+  FROM shortlist WHERE station_id IN (SELECT station_id FROM ({STATION_VALID_COUNTS}) WHERE valid)),
+chosen AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY city_id ORDER BY t, s, rank) AS rn FROM cands)
+           WHERE rn = 1),
+selection AS (SELECT c.city_id, c.city_name, x.tier, x.step, x.station_id, x.station_name, x.dist_km
+              FROM cities c LEFT JOIN chosen x USING (city_id)),
+city_weather AS (SELECT s.city_id, s.city_name AS city, d.date, d.temp_max, d.temp_min, d.temp_mean, d.precip_mm
+                 FROM selection s JOIN ({CANONICAL_STATION_DAILY}) d USING (station_id))"""
+
+SELECT_CITY_STATIONS = _with(_SCORED_CTE, _SELECTED_CTE) + "SELECT * FROM selection"
+
+BUILD_CITY_WEATHER = _with(_SCORED_CTE, _SELECTED_CTE) + "SELECT * FROM city_weather"
+
+_SLUG = "regexp_replace(regexp_replace(lower(" + _trim("{x}") + "), ' ', '_', 'g'), '[^a-z0-9_]+', '_', 'g')"
+
+STATION_REPORT = _with(_SCORED_CTE, _SELECTED_CTE) + f""", days AS (SELECT city_id, count(*) AS n FROM city_weather GROUP BY 1)
+SELECT s.city_name AS city, s.city_id, s.station_id, s.station_name, s.dist_km, coalesce(d.n, 0)::BIGINT AS n_days,
+  coalesce(d.n, 0) > 0 AS ok,
+  CASE WHEN coalesce(d.n, 0) > 0 THEN 'weather_' || {_SLUG.format(x='s.city_name')} || '.csv' END AS path,
+  CASE WHEN s.station_id IS NULL THEN 'no candidates' WHEN coalesce(d.n, 0) = 0 THEN 'no valid frames' END AS error
+FROM selection s LEFT JOIN days d USING (city_id)"""
+
 _QUERIES = {
     "read_panel_export": READ_PANEL_EXPORT,
     "coerce_amount_text": COERCE_AMOUNT_TEXT,
@@ -460,6 +512,10 @@ _QUERIES = {
     "apply_station_overrides": APPLY_STATION_OVERRIDES,
     "stations_in_box": STATIONS_IN_BOX,
     "stations_within_radius": STATIONS_WITHIN_RADIUS,
+    "station_candidate_scores": STATION_CANDIDATE_SCORES,
+    "select_city_stations": SELECT_CITY_STATIONS,
+    "build_city_weather": BUILD_CITY_WEATHER,
+    "station_report": STATION_REPORT,
 }
 
 

@@ -55,6 +55,10 @@ CASES = {
     "apply_station_overrides": (stations_flow.apply_station_overrides, ["city_id"]),
     "stations_in_box": (stations_flow.stations_in_box, ["city_id", "pad_deg", "seq"]),
     "stations_within_radius": (stations_flow.stations_within_radius, ["city_id", "radius_km", "rank"]),
+    "station_candidate_scores": (stations_flow.station_candidate_scores, ["city_id", "tier", "step", "rank"]),
+    "select_city_stations": (stations_flow.select_city_stations, ["city_id"]),
+    "build_city_weather": (stations_flow.build_city_weather, ["city_id", "date"]),
+    "station_report": (stations_flow.station_report, ["city_id"]),
 }
 
 SCALES = [s for s in os.environ.get("SHIFTCAST_TEST_SCALES", "sf0.01,odd").split(",") if s]
