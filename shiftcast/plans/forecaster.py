@@ -146,8 +146,8 @@ def score_tip_forecast(spark: SparkSession, tables_dir: str, epochs: int = DEFAU
     preds = score(spark, panel.filter(F.col("date") >= F.lit(start)), weather_df, path)
     out = preds.select("location_id", "city_id", "date", "daily_tips", "pred_tips")
     if out_dir:
-        out.write.mode("overwrite").parquet(os.path.join(out_dir, "daily_forecast"))
-        metrics.weekly_rollup(preds, pred="pred_tips", by=()).write.mode("overwrite") \
+        out.write.mode("errorifexists").parquet(os.path.join(out_dir, "daily_forecast"))
+        metrics.weekly_rollup(preds, pred="pred_tips", by=()).write.mode("errorifexists") \
             .parquet(os.path.join(out_dir, "weekly_forecast"))
     return out
 
@@ -158,7 +158,7 @@ def write_training_outputs(spark: SparkSession, trained: Trained, preds: DataFra
     weekly = metrics.weekly_rollup(preds, pred="pred_tips")
     writers.write_metrics(metrics.daily_metrics(preds, pred="pred_tips"), metrics.weekly_metrics(weekly),
                           os.path.join(out_dir, "metrics"))
-    preds.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "daily_predictions"))
-    weekly.write.mode("overwrite").partitionBy("split").parquet(os.path.join(out_dir, "weekly_predictions"))
-    history_frame(spark, trained.result).write.mode("overwrite").parquet(os.path.join(out_dir, "loss_history"))
-    features.feature_profile(trained.frame).write.mode("overwrite").parquet(os.path.join(out_dir, "feature_profile"))
+    preds.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(out_dir, "daily_predictions"))
+    weekly.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(out_dir, "weekly_predictions"))
+    history_frame(spark, trained.result).write.mode("errorifexists").parquet(os.path.join(out_dir, "loss_history"))
+    features.feature_profile(trained.frame).write.mode("errorifexists").parquet(os.path.join(out_dir, "feature_profile"))

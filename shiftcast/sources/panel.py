@@ -32,5 +32,5 @@ def typed_panel(raw: DataFrame) -> DataFrame:
 
 
 def read_panel_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Read the landed panel table into typed rows."""
+    """Read the landed panel table into typed rows; fails when a required column is absent."""
     return typed_panel(read_table(spark, tables_dir, "panel_export"))

@@ -1,7 +1,8 @@
 """Writers for job outputs: tables, the panel CSV export, per-city weather and metrics.
 
 Every writer is a distributed Spark write to a folder (one file per task, or
-per partition value), never a single file assembled on the driver.
+per partition value), never a single file assembled on the driver. Writers
+refuse an existing folder rather than replace what is there.
 """
 
 from __future__ import annotations
@@ -15,9 +16,12 @@ from shiftcast.functions import city_slug
 PANEL_MISSING_TEXT = "Missing Data"
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
-    """Any tabular output as Parquet (typed) or CSV with a header."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
+                partition_by: tuple[str, ...] = ()) -> None:
+    """Any tabular output as Parquet (typed), JSON or CSV with a header, optionally partitioned."""
     writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:
@@ -26,7 +30,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 def write_panel_export(panel: DataFrame, path: str) -> None:
     """The dense panel as CSV, missing amounts written as the panel's missing-value text."""
-    panel.write.mode("overwrite").option("header", True).option("nullValue", PANEL_MISSING_TEXT) \
+    panel.write.mode("errorifexists").option("header", True).option("nullValue", PANEL_MISSING_TEXT) \
         .option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
@@ -34,11 +38,11 @@ def write_city_weather(weather_df: DataFrame, path: str, city_col: str = "city")
     """One folder of daily weather per city, named by the city's slug."""
     (weather_df.withColumn("city_slug", city_slug(city_col))
      .repartition("city_slug")
-     .write.mode("overwrite").partitionBy("city_slug").option("header", True).csv(path))
+     .write.mode("errorifexists").partitionBy("city_slug").option("header", True).csv(path))
 
 
 def write_metrics(daily: DataFrame, weekly: DataFrame, path: str) -> None:
     """Daily and weekly metrics per split in one JSON table, tagged by ``level``."""
     stacked = daily.withColumn("level", F.lit("daily")).unionByName(
         weekly.withColumn("level", F.lit("weekly")), allowMissingColumns=True)
-    stacked.coalesce(1).write.mode("overwrite").json(path)
+    stacked.coalesce(1).write.mode("errorifexists").json(path)

@@ -87,7 +87,7 @@ def merge_deltas(spark: SparkSession, table_path: str, deltas: DataFrame, stagin
         F.greatest("o.last_increment", "d.last_increment").cast("bigint").alias("last_increment"))
     # Stage first: a table cannot be overwritten while the same job reads it.
     staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex[:12]}")
-    out.write.mode("overwrite").parquet(staging)
+    out.write.parquet(staging)
     staged = spark.read.parquet(staging).select(*TABLE_COLUMNS)
     # Rebalanced by day: few files per touched day (adaptive execution splits a heavy one),
     # so repeated merges do not multiply small files.

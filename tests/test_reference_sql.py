@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shiftcast.plans import features_flow, forecaster, incremental, landed, ledger_flow, stations_flow
+from shiftcast.plans import features_flow, forecaster, incremental, jobs, landed, ledger_flow, stations_flow
 from shiftcast.plans.queries_sql import all_sql
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, duckdb_rows, pandas_rows, spark_rows
@@ -18,27 +18,27 @@ CASES = {
     "fill_weather_panel_scope": (features_flow.fill_weather_panel_scope, ["location_id", "date"]),
     "fill_weather_city_scope": (features_flow.fill_weather_city_scope, ["location_id", "date"]),
     "weather_flags": (features_flow.weather_flags, ["location_id", "date"]),
-    "enrich_panel_with_weather": (features_flow.enrich_panel_with_weather, ["location_id", "date"]),
-    "weather_coverage_audit": (features_flow.weather_coverage_audit, ["city_id"]),
+    "enrich_panel_with_weather": (jobs.enrich_panel_with_weather, ["location_id", "date"]),
+    "weather_coverage_audit": (jobs.weather_coverage_audit, ["city_id"]),
     "dataset_counts": (landed.dataset_counts, ["source"]),
     "eligible_locations": (ledger_flow.eligible_locations_report, ["id"]),
     "eligible_shifts": (ledger_flow.eligible_shifts, ["shift_id"]),
     "daily_ledger_totals": (ledger_flow.daily_ledger_totals, ["location_id", "day"]),
-    "encode_id_codes": (forecaster.encode_id_codes, ["kind", "id"]),
+    "encode_id_codes": (jobs.encode_id_codes, ["kind", "id"]),
     "upsert_daily_totals": (incremental.upsert_daily_totals, ["location_id", "day"]),
     "sales_day_spine": (ledger_flow.sales_day_spine, ["day"]),
     "net_event_amounts": (ledger_flow.net_event_amounts, ["location_id", "day"]),
     "event_netting_impact": (ledger_flow.event_netting_impact, ["location_id"]),
     "city_dictionary": (ledger_flow.city_dictionary, ["city_name"]),
     "location_dimension": (ledger_flow.location_dimension, ["location_id"]),
-    "extract_daily_panel": (ledger_flow.extract_daily_panel, ["location_id", "date"]),
-    "ledger_quality_report": (ledger_flow.ledger_quality_report, ["ledger", "check"]),
-    "dedupe_ledger_records": (ledger_flow.dedupe_ledger_records, ["ledger", "record_id"]),
+    "extract_daily_panel": (jobs.extract_daily_panel, ["location_id", "date"]),
+    "ledger_quality_report": (jobs.ledger_quality_report, ["ledger", "check"]),
+    "dedupe_ledger_records": (jobs.dedupe_ledger_records, ["ledger", "record_id"]),
     "quarantined_records": (ledger_flow.quarantined_records, ["ledger", "record_id"]),
     "late_arrival_profile": (ledger_flow.late_arrival_profile, ["location_id"]),
     "tip_rate_stats": (features_flow.tip_rate_stats, ["location_id"]),
     "global_tip_rate": (features_flow.global_tip_rate, None),
-    "impute_sales_tips": (features_flow.impute_sales_tips, ["location_id", "date"]),
+    "impute_sales_tips": (jobs.impute_sales_tips, ["location_id", "date"]),
     "tip_rate_summary": (features_flow.tip_rate_summary, ["location_id"]),
     "calendar_features": (features_flow.calendar_features, ["date"]),
     "trailing_stats": (features_flow.trailing_stats, ["location_id", "date"]),
@@ -51,14 +51,14 @@ CASES = {
     "station_valid_counts": (stations_flow.station_valid_counts, ["station_id"]),
     "canonical_station_daily": (stations_flow.canonical_station_daily, ["station_id", "date"]),
     "flatten_station_catalog": (stations_flow.flatten_station_catalog, ["tier", "seq"]),
-    "geocode_cities": (stations_flow.geocode_cities, ["city_id"]),
+    "geocode_cities": (jobs.geocode_cities, ["city_id"]),
     "apply_station_overrides": (stations_flow.apply_station_overrides, ["city_id"]),
     "stations_in_box": (stations_flow.stations_in_box, ["city_id", "pad_deg", "seq"]),
     "stations_within_radius": (stations_flow.stations_within_radius, ["city_id", "radius_km", "rank"]),
     "station_candidate_scores": (stations_flow.station_candidate_scores, ["city_id", "tier", "step", "rank"]),
     "select_city_stations": (stations_flow.select_city_stations, ["city_id"]),
-    "build_city_weather": (stations_flow.build_city_weather, ["city_id", "date"]),
-    "station_report": (stations_flow.station_report, ["city_id"]),
+    "build_city_weather": (jobs.build_city_weather, ["city_id", "date"]),
+    "station_report": (jobs.station_report, ["city_id"]),
 }
 
 SCALES = [s for s in os.environ.get("SHIFTCAST_TEST_SCALES", "sf0.01,odd").split(",") if s]
