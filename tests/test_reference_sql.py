@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shiftcast.plans import features_flow, forecaster, incremental, jobs, landed, ledger_flow, stations_flow
+from shiftcast.plans import features_flow, incremental, jobs, landed, ledger_flow, stations_flow
 from shiftcast.plans.queries_sql import all_sql
 from tests.conftest import data_root
 from tests.frames import assert_same_rows, duckdb_rows, pandas_rows, spark_rows
