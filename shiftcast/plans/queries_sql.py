@@ -333,6 +333,91 @@ fb AS (SELECT f.location_id, f.date, f.ma_dow_4,
   FROM feats f LEFT JOIN ordered o USING (location_id, date) LEFT JOIN gordered g USING (location_id, date))
 SELECT location_id, date, ma_7_fallback, coalesce(ma_dow_4, ma_7_fallback) AS baseline FROM fb"""
 
+# The base forecast: feature-frame rows (imputed landed panel), prediction = ma_7_fallback or 0, split by time.
+BASE_CTE = f"""imp AS ({_with(PANEL_CTE, RATED_CTE, IMPUTED_CTE)}SELECT location_id, city_id, date, daily_tips FROM imputed),
+fbq AS ({FALLBACK_BASELINE}),
+ranked AS (SELECT i.*, coalesce(f.ma_7_fallback, 0.0) AS pred,
+    row_number() OVER (PARTITION BY i.location_id ORDER BY i.date DESC) - 1 AS r,
+    count(*) OVER (PARTITION BY i.location_id) AS n
+  FROM imp i JOIN fbq f USING (location_id, date)),
+base AS (SELECT location_id, city_id, date, daily_tips, pred,
+    CASE WHEN r < floor(n * 15 / 100.0) THEN 'test' WHEN r < 2 * floor(n * 15 / 100.0) THEN 'val' ELSE 'train' END
+      AS split
+  FROM ranked),
+weekly AS (SELECT split, location_id, CAST(date_trunc('week', date) AS DATE) AS week,
+    sum(daily_tips) AS true_weekly, sum(pred) AS pred_weekly, count(daily_tips) AS n_days,
+    avg(daily_tips) AS true_avg_per_day, avg(pred) AS pred_avg_per_day, count(daily_tips) < 5 AS is_partial_week
+  FROM base GROUP BY ALL),
+val_weeks AS (SELECT * FROM weekly WHERE split = 'val'),
+perf AS (SELECT location_id, count(*) AS n_weeks, avg(n_days) AS avg_days_per_week,
+    avg(CAST(is_partial_week AS DOUBLE)) AS partial_ratio,
+    avg(abs(true_weekly - pred_weekly)) AS mae_weekly, avg(true_weekly) AS mean_true_weekly,
+    avg(abs(true_weekly - pred_weekly)) / (avg(true_weekly) + 1e-8) AS rel_mae_weekly,
+    avg(abs(true_avg_per_day - pred_avg_per_day)) AS mae_avg_per_day, avg(true_avg_per_day) AS mean_true_avg_day,
+    avg(abs(true_avg_per_day - pred_avg_per_day)) / (avg(true_avg_per_day) + 1e-8) AS rel_mae_avg_day
+  FROM val_weeks GROUP BY location_id),
+lists AS (
+  SELECT 'best' AS list, rank, location_id, mae_avg_per_day FROM (
+    SELECT *, row_number() OVER (ORDER BY mae_avg_per_day ASC NULLS LAST, location_id)::INTEGER AS rank FROM perf)
+  WHERE rank <= 10
+  UNION ALL
+  SELECT 'worst', rank, location_id, mae_avg_per_day FROM (
+    SELECT *, row_number() OVER (ORDER BY mae_avg_per_day DESC NULLS LAST, location_id)::INTEGER AS rank FROM perf)
+  WHERE rank <= 10),
+pairs AS (SELECT location_id, week, true_weekly, pred_weekly, true_weekly - pred_weekly AS weekly_resid,
+    true_avg_per_day, pred_avg_per_day, true_avg_per_day - pred_avg_per_day AS avg_per_day_resid FROM val_weeks)"""
+
+_D = "(pred - daily_tips)"
+
+DAILY_METRICS = _with(BASE_CTE) + f"""SELECT split, count(*) AS n, avg(abs({_D})) AS MAE_daily,
+  sqrt(avg({_D} * {_D})) AS RMSE_daily, avg(abs({_D}) * CASE WHEN {_D} < 0 THEN 1.5 ELSE 1.0 END) AS aMAE_daily,
+  avg({_D}) AS bias, 100.0 * count(*) FILTER (WHERE pred < daily_tips) / count(*) AS underpred_pct
+FROM base GROUP BY split"""
+
+ASYMMETRIC_LOSS = _with(BASE_CTE) + f"""SELECT split, count(*) AS n,
+  avg((CASE WHEN abs({_D}) < 5.0 THEN 0.5 * {_D} * {_D} / 5.0 ELSE abs({_D}) - 2.5 END)
+      * CASE WHEN {_D} < 0 THEN 1.5 ELSE 1.0 END) AS loss
+FROM base GROUP BY split"""
+
+WEEKLY_ROLLUP = _with(BASE_CTE) + "SELECT * FROM weekly"
+
+WEEKLY_METRICS = _with(BASE_CTE) + """SELECT split, count(*) AS n_total_weeks,
+  count(*) FILTER (WHERE is_partial_week) AS n_partial_weeks,
+  avg(CASE WHEN NOT is_partial_week THEN abs(true_weekly - pred_weekly) END) AS MAE_weekly_sum,
+  avg(CASE WHEN NOT is_partial_week THEN abs(true_avg_per_day - pred_avg_per_day) END) AS MAE_weekly_avg
+FROM weekly GROUP BY split"""
+
+LOCATION_PERFORMANCE = _with(BASE_CTE) + "SELECT * FROM perf"
+
+BEST_WORST_LOCATIONS = _with(BASE_CTE) + "SELECT * FROM lists"
+
+RELATIVE_ERROR_OUTLIERS = _with(BASE_CTE) + """SELECT rank, location_id, 100.0 * rel_mae_avg_day AS rel_mae_pct FROM (
+  SELECT *, row_number() OVER (ORDER BY rel_mae_avg_day DESC NULLS LAST, location_id)::INTEGER AS rank FROM perf)
+WHERE rank <= 5"""
+
+RESIDUAL_PAIRS = _with(BASE_CTE) + "SELECT * FROM pairs"
+
+RESIDUAL_SUMMARY = _with(BASE_CTE) + """, pooled AS (
+  SELECT location_id, weekly_resid AS r FROM pairs UNION ALL SELECT location_id, avg_per_day_resid FROM pairs)
+SELECT location_id, count(r) AS n, avg(r) AS mean_resid, median(r) AS median_resid, stddev_samp(r) AS std_resid,
+  avg(abs(r)) AS mae_resid
+FROM pooled WHERE r IS NOT NULL GROUP BY location_id"""
+
+FORECAST_SERIES = _with(BASE_CTE) + """, axis AS (SELECT greatest(max(true_weekly), max(pred_weekly)) AS m FROM val_weeks)
+SELECT l.list, v.location_id, v.week, v.true_weekly, v.pred_weekly, l.mae_avg_per_day, axis.m AS axis_max
+FROM val_weeks v JOIN lists l USING (location_id) CROSS JOIN axis"""
+
+RAIN_TIP_EFFECT = _with(PANEL_CTE, WEATHER_CTE, ATTACHED_CTE, FILLED_CTE, ENRICHED_CTE, RATED_CTE, IMPUTED_CTE) + \
+    """, agg AS (
+  SELECT e.city_id, count(*) FILTER (WHERE rain_flag = 0) AS n_dry,
+    count(*) FILTER (WHERE rain_flag = 1 AND storm_flag = 0) AS n_rain,
+    count(*) FILTER (WHERE storm_flag = 1) AS n_storm,
+    avg(CASE WHEN rain_flag = 0 THEN i.daily_tips END) AS mean_tips_dry,
+    avg(CASE WHEN rain_flag = 1 AND storm_flag = 0 THEN i.daily_tips END) AS mean_tips_rain,
+    avg(CASE WHEN storm_flag = 1 THEN i.daily_tips END) AS mean_tips_storm
+  FROM enriched e JOIN imputed i USING (location_id, date) WHERE e.city_id IS NOT NULL GROUP BY e.city_id)
+SELECT *, CASE WHEN mean_tips_dry <> 0 THEN mean_tips_rain / mean_tips_dry END AS rain_ratio FROM agg"""
+
 CITY_NAME_KEYS = f"""SELECT raw_city, {_key('raw_city')} AS city_key,
   {_trim("regexp_replace(raw_city, '[^A-Za-z0-9\\s\\-]', '', 'g')")} AS cleaned,
   regexp_replace(replace(lower({_trim('raw_city')}), ' ', '_'), '[^a-z0-9_]+', '_', 'g') AS city_slug
@@ -504,6 +589,17 @@ _QUERIES = {
     "city_prev_day_mean": CITY_PREV_DAY_MEAN,
     "global_prev_mean": GLOBAL_PREV_MEAN,
     "fallback_baseline": FALLBACK_BASELINE,
+    "daily_metrics": DAILY_METRICS,
+    "asymmetric_loss": ASYMMETRIC_LOSS,
+    "weekly_rollup": WEEKLY_ROLLUP,
+    "weekly_metrics": WEEKLY_METRICS,
+    "location_performance": LOCATION_PERFORMANCE,
+    "best_worst_locations": BEST_WORST_LOCATIONS,
+    "relative_error_outliers": RELATIVE_ERROR_OUTLIERS,
+    "residual_pairs": RESIDUAL_PAIRS,
+    "residual_summary": RESIDUAL_SUMMARY,
+    "forecast_series": FORECAST_SERIES,
+    "rain_tip_effect": RAIN_TIP_EFFECT,
     "city_name_keys": CITY_NAME_KEYS,
     "station_valid_counts": STATION_VALID_COUNTS,
     "canonical_station_daily": CANONICAL_STATION_DAILY,

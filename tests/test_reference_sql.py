@@ -47,6 +47,17 @@ CASES = {
     "city_prev_day_mean": (features_flow.city_prev_day_mean, ["location_id", "date"]),
     "global_prev_mean": (features_flow.global_prev_mean, ["location_id", "date"]),
     "fallback_baseline": (features_flow.fallback_baseline, ["location_id", "date"]),
+    "daily_metrics": (features_flow.daily_metrics, ["split"]),
+    "asymmetric_loss": (features_flow.asymmetric_loss, ["split"]),
+    "weekly_rollup": (features_flow.weekly_rollup, ["split", "location_id", "week"]),
+    "weekly_metrics": (features_flow.weekly_metrics, ["split"]),
+    "location_performance": (jobs.location_performance, ["location_id"]),
+    "best_worst_locations": (features_flow.best_worst_locations, ["list", "rank"]),
+    "relative_error_outliers": (features_flow.relative_error_outliers, ["rank"]),
+    "residual_pairs": (features_flow.residual_pairs, ["location_id", "week"]),
+    "residual_summary": (jobs.residual_summary, ["location_id"]),
+    "forecast_series": (jobs.forecast_series, ["list", "location_id", "week"]),
+    "rain_tip_effect": (features_flow.rain_tip_effect, ["city_id"]),
     "city_name_keys": (stations_flow.city_name_keys, ["raw_city"]),
     "station_valid_counts": (stations_flow.station_valid_counts, ["station_id"]),
     "canonical_station_daily": (stations_flow.canonical_station_daily, ["station_id", "date"]),
