@@ -323,15 +323,17 @@ gordered AS (SELECT i.location_id, i.date, lag(gm.g) OVER (ORDER BY i.date, i.lo
 
 GLOBAL_PREV_MEAN = _with(PANEL_CTE, RATED_CTE, IMPUTED_CTE, _GLOBAL_PREV) + "SELECT location_id, date, global_mean FROM gordered"
 
-FALLBACK_BASELINE = _with(PANEL_CTE, RATED_CTE, IMPUTED_CTE, _CITY_PREV, _GLOBAL_PREV) + f""", feats AS (
+_FALLBACK_CTES = f""", feats AS (
   SELECT i.location_id, i.date, avg(daily_tips) OVER ({_W.format(n=7)}) AS ma_7,
     count(daily_tips) OVER ({_W.format(n=7)}) AS n_obs_7,
     avg(daily_tips) OVER (PARTITION BY location_id, isodow(date) ORDER BY date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING) AS ma_dow_4
   FROM imputed i),
 fb AS (SELECT f.location_id, f.date, f.ma_dow_4,
   coalesce(CASE WHEN n_obs_7 < 7 THEN o.city_ma_7 ELSE ma_7 END, g.global_mean) AS ma_7_fallback
-  FROM feats f LEFT JOIN ordered o USING (location_id, date) LEFT JOIN gordered g USING (location_id, date))
-SELECT location_id, date, ma_7_fallback, coalesce(ma_dow_4, ma_7_fallback) AS baseline FROM fb"""
+  FROM feats f LEFT JOIN ordered o USING (location_id, date) LEFT JOIN gordered g USING (location_id, date))"""
+
+FALLBACK_BASELINE = _with(PANEL_CTE, RATED_CTE, IMPUTED_CTE, _CITY_PREV, _GLOBAL_PREV) + _FALLBACK_CTES + \
+    "\nSELECT location_id, date, ma_7_fallback, coalesce(ma_dow_4, ma_7_fallback) AS baseline FROM fb"
 
 # The base forecast: feature-frame rows (imputed landed panel), prediction = ma_7_fallback or 0, split by time.
 BASE_CTE = f"""imp AS ({_with(PANEL_CTE, RATED_CTE, IMPUTED_CTE)}SELECT location_id, city_id, date, daily_tips FROM imputed),
@@ -418,6 +420,31 @@ RAIN_TIP_EFFECT = _with(PANEL_CTE, WEATHER_CTE, ATTACHED_CTE, FILLED_CTE, ENRICH
   FROM enriched e JOIN imputed i USING (location_id, date) WHERE e.city_id IS NOT NULL GROUP BY e.city_id)
 SELECT *, CASE WHEN mean_tips_dry <> 0 THEN mean_tips_rain / mean_tips_dry END AS rain_ratio FROM agg"""
 
+SPLIT_PANEL_BY_TIME = _with(BASE_CTE) + "SELECT location_id, date, split FROM base"
+
+BUILD_TARGETS = _with(BASE_CTE) + """SELECT location_id, date, pred AS base, daily_tips AS target_tips,
+  daily_tips - pred AS target_residual FROM base"""
+
+# The extracted ledger panel with double amounts, named like the landed panel so the same rules apply to it.
+LEDGER_PANEL_CTE = """spine AS (SELECT DISTINCT day FROM ok_shifts WHERE shift_id IN (SELECT shift_id FROM shift_sales)),
+panel AS (SELECT s.day AS date, l.id AS location_id, d.city_id, CAST(n.net_sales AS DOUBLE) AS daily_sales,
+    CAST(n.net_tips AS DOUBLE) AS daily_tips
+  FROM locs l CROSS JOIN spine s LEFT JOIN dict d ON d.city_name = l.city_key
+  LEFT JOIN netted n ON n.location_id = l.id AND n.day = s.day)"""
+
+TRAILING_MEAN_BACKTEST = _with(*_NET_CTES, DICT_CTE, LEDGER_PANEL_CTE, RATED_CTE, IMPUTED_CTE, _CITY_PREV,
+                               _GLOBAL_PREV) + _FALLBACK_CTES + """,
+wk AS (SELECT i.location_id, CAST(date_trunc('week', i.date) AS DATE) AS week, sum(i.daily_tips) AS true_weekly,
+    sum(coalesce(fb.ma_7_fallback, 0.0)) AS pred_weekly, avg(i.daily_tips) AS true_avg_per_day,
+    avg(coalesce(fb.ma_7_fallback, 0.0)) AS pred_avg_per_day
+  FROM imputed i JOIN fb USING (location_id, date) GROUP BY ALL),
+perf AS (SELECT location_id, count(*) AS n_weeks, avg(abs(true_avg_per_day - pred_avg_per_day)) AS mae_avg_per_day,
+    avg(abs(true_avg_per_day - pred_avg_per_day)) / (avg(true_avg_per_day) + 1e-8) AS rel_mae_avg_day
+  FROM wk GROUP BY location_id)
+SELECT rank, location_id, n_weeks, mae_avg_per_day, rel_mae_avg_day FROM (
+  SELECT *, row_number() OVER (ORDER BY mae_avg_per_day DESC NULLS LAST, location_id)::INTEGER AS rank FROM perf)
+WHERE rank <= 10"""
+
 CITY_NAME_KEYS = f"""SELECT raw_city, {_key('raw_city')} AS city_key,
   {_trim("regexp_replace(raw_city, '[^A-Za-z0-9\\s\\-]', '', 'g')")} AS cleaned,
   regexp_replace(replace(lower({_trim('raw_city')}), ' ', '_'), '[^a-z0-9_]+', '_', 'g') AS city_slug
@@ -600,6 +627,9 @@ _QUERIES = {
     "residual_summary": RESIDUAL_SUMMARY,
     "forecast_series": FORECAST_SERIES,
     "rain_tip_effect": RAIN_TIP_EFFECT,
+    "split_panel_by_time": SPLIT_PANEL_BY_TIME,
+    "build_targets": BUILD_TARGETS,
+    "trailing_mean_backtest": TRAILING_MEAN_BACKTEST,
     "city_name_keys": CITY_NAME_KEYS,
     "station_valid_counts": STATION_VALID_COUNTS,
     "canonical_station_daily": CANONICAL_STATION_DAILY,

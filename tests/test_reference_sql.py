@@ -58,6 +58,9 @@ CASES = {
     "residual_summary": (jobs.residual_summary, ["location_id"]),
     "forecast_series": (jobs.forecast_series, ["list", "location_id", "week"]),
     "rain_tip_effect": (features_flow.rain_tip_effect, ["city_id"]),
+    "split_panel_by_time": (features_flow.split_panel_by_time, ["location_id", "date"]),
+    "build_targets": (features_flow.build_targets, ["location_id", "date"]),
+    "trailing_mean_backtest": (features_flow.trailing_mean_backtest, ["rank"]),
     "city_name_keys": (stations_flow.city_name_keys, ["raw_city"]),
     "station_valid_counts": (stations_flow.station_valid_counts, ["station_id"]),
     "canonical_station_daily": (stations_flow.canonical_station_daily, ["station_id", "date"]),
