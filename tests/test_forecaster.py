@@ -52,3 +52,30 @@ def test_model_beats_the_base_forecast_on_held_out_rows(spark):
     assert model.aMAE_daily < base.aMAE_daily
     losses = [h["val_loss"] for h in trained.result.history]
     assert min(losses) < losses[0]
+
+
+def test_executor_side_average_equals_local_average(spark):
+    from shiftcast.model import network as nw
+    from shiftcast.model import train as T
+
+    states = [nw.init_state(5, 3, seed) for seed in (1, 2, 3)]
+    for i, st in enumerate(states):
+        st.step = 10 + i
+        for g in ("m", "v"):
+            for k, a in st.params.items():
+                getattr(st, g)[k] = np.full_like(a, float(i + 1))
+    weights = [7, 0, 3]  # a partition without training rows adds nothing
+    rows = []
+    for pid, (st, n) in enumerate(zip(states, weights)):
+        rows.append((pid, n, 0.0, 0, 0.0, st.step, "", "", pid, [], [], b""))
+        if n:
+            rows += [(pid, n, 0.0, 0, 0.0, 0, g, k, b, list(shape), vals.tolist(), b"")
+                     for g, k, b, shape, vals in T._state_blocks(st, float(n))]
+    blocks = spark.createDataFrame(rows, T.PASS_SCHEMA).repartition(3)
+    want = T._average([(n, st) for st, n in zip(states, weights) if n])
+    out = T._summed(blocks)
+    got = T._state_from_sums(states[0], [r for r in out if r["grp"]], sum(weights), 12)
+    for g in ("params", "stats", "m", "v"):
+        for k, a in getattr(want, g).items():
+            np.testing.assert_allclose(getattr(got, g)[k], a, rtol=1e-12, atol=1e-12)
+    assert sorted(r["n_train"] for r in out if not r["grp"]) == [0, 3, 7]
