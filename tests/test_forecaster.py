@@ -1,5 +1,6 @@
 """The forecaster: exact save/load round trip, and held-out accuracy against the base forecast."""
 
+import math
 import os
 import tempfile
 
@@ -79,3 +80,20 @@ def test_executor_side_average_equals_local_average(spark):
         for k, a in getattr(want, g).items():
             np.testing.assert_allclose(getattr(got, g)[k], a, rtol=1e-12, atol=1e-12)
     assert sorted(r["n_train"] for r in out if not r["grp"]) == [0, 3, 7]
+
+
+def test_training_through_executor_sums_matches_whole_states(spark, monkeypatch):
+    from shiftcast.model import train as T
+
+    trained = _train(spark, "sf0.001", epochs=3)
+    rows = trained.rows.filter(F.col("split").isin("train", "val")).repartition(3, "loc_code")
+    n_loc = trained.dictionaries.filter(F.col("kind") == "location").count()
+    n_city = trained.dictionaries.filter(F.col("kind") == "city").count()
+    whole = T.fit(rows, n_loc, n_city, epochs=3, seed=5)
+    monkeypatch.setattr(T, "DRIVER_SUM_BYTES", 0)
+    summed = T.fit(rows, n_loc, n_city, epochs=3, seed=5)
+    assert [h["pass"] for h in summed.history] == [h["pass"] for h in whole.history]
+    for a, b in zip(summed.history, whole.history):
+        assert math.isclose(a["val_loss"], b["val_loss"], rel_tol=1e-9)
+    for k, a in whole.state.params.items():
+        np.testing.assert_allclose(summed.state.params[k], a, rtol=1e-9, atol=1e-12)
