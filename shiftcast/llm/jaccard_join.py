@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcast.llm.graph import components
+from shiftcast.llm.packed import by_bucket_packed, unpacked
 from shiftcast.llm.textbytes import Texts, mix, span_hashes, texts, word_bounds
 from shiftcast.session import materialize, ship_package
 
@@ -91,7 +92,7 @@ def _sketches(buckets: int, pct: int):
             hashes = np.concatenate([h for h, _, _ in held])
             sets = np.repeat(np.array([s for _, s, _ in held], np.int64), sizes)
             lengths = np.repeat(np.array([n for _, _, n in held], np.int32), sizes)
-            return _packed(hashes % np.uint64(buckets), buckets, hashes, sets, lengths)
+            return by_bucket_packed(hashes % np.uint64(buckets), buckets, hashes, sets, lengths)
 
         for batch in batches:
             for t in texts(batch):
@@ -108,37 +109,10 @@ def _sketches(buckets: int, pct: int):
     return run
 
 
-def _packed(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket with the values of each column as bytes."""
-    order = np.argsort(bucket.astype(np.uint32), kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1).astype(bucket.dtype))
-    full = np.flatnonzero(np.diff(cuts))
-    names = ["bucket", *(f"c{i}" for i in range(len(columns)))]
-    arrays = [pa.array(full.astype(np.int32))]
-    for c in columns:
-        c = c[order]
-        arrays.append(pa.array([c[cuts[b]:cuts[b + 1]].tobytes() for b in full.tolist()], pa.binary()))
-    return pa.record_batch(arrays, names)
-
-
-def _by_bucket(batches: Iterator[pa.RecordBatch], *types) -> Iterator[list[np.ndarray]]:
-    """Join the packed rows of each bucket; the batches are sorted by bucket."""
-    bucket, parts = None, []
-    for batch in batches:
-        for row in zip(*(batch.column(i).to_pylist() for i in range(batch.num_columns))):
-            if row[0] != bucket and parts:
-                yield [np.frombuffer(b"".join(p), t) for p, t in zip(zip(*parts), types)]
-                parts = []
-            bucket = row[0]
-            parts.append(row[1:])
-    if parts:
-        yield [np.frombuffer(b"".join(p), t) for p, t in zip(zip(*parts), types)]
-
-
 def _count_sketched(buckets: int):
     """Of the sketched shingles keep those in two or more sets, with that number, and send them back by set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, sets, lengths in _by_bucket(batches, np.uint64, np.int64, np.int32):
+        for hashes, sets, lengths in unpacked(batches, np.uint64, np.int64, np.int32):
             order = np.lexsort((sets, hashes))
             hashes, sets, lengths = hashes[order], sets[order], lengths[order]
             new = np.r_[True, (hashes[1:] != hashes[:-1]) | (sets[1:] != sets[:-1])]
@@ -149,7 +123,7 @@ def _count_sketched(buckets: int):
             kept = counts > 1
             if kept.any():
                 sets = sets[kept]
-                yield _packed(sets.view(np.uint64) % np.uint64(buckets), buckets, hashes[kept], sets, lengths[kept],
+                yield by_bucket_packed(sets.view(np.uint64) % np.uint64(buckets), buckets, hashes[kept], sets, lengths[kept],
                               counts[kept].astype(np.int64))
     return run
 
@@ -157,7 +131,7 @@ def _count_sketched(buckets: int):
 def _rarest(pct: int):
     """Keep the shared shingles among the rarest few of each set's sketch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hashes, sets, lengths, counts in _by_bucket(batches, np.uint64, np.int64, np.int32, np.int64):
+        for hashes, sets, lengths, counts in unpacked(batches, np.uint64, np.int64, np.int32, np.int64):
             order = np.lexsort((hashes, counts, sets))
             hashes, sets, lengths = hashes[order], sets[order], lengths[order]
             at = np.flatnonzero(np.r_[True, sets[1:] != sets[:-1]])
