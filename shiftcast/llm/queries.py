@@ -3,11 +3,68 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shiftcast.llm import jaccard_join
+from shiftcast.llm import jaccard_join, kd_shards, mixing, neighbours, packing, quality, repeats, toxicity, warc
+from shiftcast.session import scratch_path
 from shiftcast.sources.tables import read_table
 
+#: A third of the labelled documents never trains a model, so that it can be measured on them.
+HELD_OUT = "crc32(encode(cast(doc_id as string), 'UTF-8')) % 3 = 1"
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place the token ids of all documents in training sequences."""
+    return packing.pack(read_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by the quality rules."""
+    return quality.quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC files and report every record as read back from them."""
+    folder = warc.write_pages(read_table(spark, tables_dir, "pages"), scratch_path(spark, "warc"))
+    return warc.read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Network:
+    """Train on labelled documents that are not held out."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return toxicity.train(toxicity.training_sample(docs, labels, f"not ({HELD_OUT})"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_documents(docs, toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", F.expr(HELD_OUT).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal all documents into 24 shards of nearly equal bytes."""
+    dealt = kd_shards.kd_shards(read_table(spark, tables_dir, "documents"))
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the five nearest vectors to every fiftieth one."""
+    return neighbours.nearest_neighbours(read_table(spark, tables_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages that occur earlier in the corpus and describe what is left of every document."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the size of its shingle set and the smallest doc_id that near-duplicate links lead to."""
     return jaccard_join.jaccard_components(read_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide how many words of each document a mix by source weights takes."""
+    return mixing.plan_mix(read_table(spark, tables_dir, "documents"))
