@@ -20,7 +20,7 @@ from shiftcast.llm.textbytes import Texts, mix, span_hashes, texts, word_bounds
 from shiftcast.session import ship_package
 
 WINDOW, STRIDE = 24, 12
-TRAIN_TOXIC, TRAIN_CLEAN = 1_500, 3_000
+TRAIN_TOXIC, TRAIN_CLEAN = 1_000, 2_000
 TOXIC_SCORE = 0.7
 MIN_TEXTS = 3
 _WORD_DIM, _CHAR_DIM, _HIDDEN = 16, 8, 8
@@ -146,6 +146,12 @@ class Network:
             np.add.at(g["char"], rows[..., c], d_x[..., _WORD_DIM:])
         return loss, g
 
+    def score_rows(self, rows: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        """Toxicity of some windows (windows x words x 3), without keeping anything for other windows."""
+        x, w = self.vectors(rows), self.weights
+        h = np.concatenate([self._run(x @ w[f"in_{way}"] + w[f"gate_{way}"], inside, way) for way in ("ahead", "back")], axis=2)
+        return self._pool(h, inside)[2]
+
     def score_windows(self, words: Words, starts: np.ndarray, owner: np.ndarray) -> np.ndarray:
         """Toxicity of each window. Every word is projected once, however many windows share it."""
         w, out = self.weights, np.empty(len(starts), np.float32)
@@ -214,7 +220,8 @@ def train(samples: list[tuple[str | None, int]], seed: int = 7) -> Network:
         rank = np.arange(len(order)) - np.repeat(begin, np.diff(np.r_[begin, len(order)]))
         chosen = order[rank < np.where(y[owner[order]] > 0, 1, 3)]
         _fit(net, words.rows[at[chosen]], inside[chosen], y[owner[chosen]], passes, rng, moments)
-        window_scores = net.score_windows(words, starts, owner)
+        window_scores = np.concatenate([net.score_rows(words.rows[at[lo:lo + _SCORED_AT_ONCE]], inside[lo:lo + _SCORED_AT_ONCE])
+                                        for lo in range(0, len(at), _SCORED_AT_ONCE)])
     return net
 
 
