@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.llm.packed import by_bucket_packed, unpacked
 from shiftcast.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from shiftcast.llm.textbytes import Texts, mix, span_hashes, texts
+from shiftcast.llm.textbytes import Texts, mix, span_hashes, texts, window_hashes
 from shiftcast.session import materialize, ship_package
 
 MATCH_BYTES = 100
@@ -37,8 +37,7 @@ def stretches(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     if n <= 0:
         none = np.empty(0, np.int64)
         return none, none, none.astype(np.uint64), none
-    at = np.arange(len(t.data) - PART_BYTES + 1)
-    least = span_hashes(t.data, at, at + PART_BYTES)
+    least = window_hashes(t.data, PART_BYTES)
     width, parts = 1, MATCH_BYTES - PART_BYTES + 1
     while 2 * width <= parts:
         least = np.minimum(least[:-width], least[width:])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from shiftcast.llm.textbytes import span_hashes
+from shiftcast.llm.textbytes import span_hashes, window_hashes
 
 
 def smaller_than_next(text: np.ndarray) -> np.ndarray:
@@ -94,7 +94,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """For each suffix, by its start, whether it shares its first ``most`` bytes with the one before it in ``order``."""
     starts = np.arange(max(len(data) - most + 1, 0))
-    windows = span_hashes(data, starts, starts + most)
+    windows = window_hashes(data, most)
     previous = np.full(len(data), len(data), np.int64)
     previous[order[1:]] = order[:-1]
     out = np.zeros(len(data), bool)

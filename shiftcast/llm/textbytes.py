@@ -104,3 +104,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         out[lo:hi] = (sums[ends[lo:hi] - at] - sums[s]) * down[s]
         lo = hi
     return mix(out)
+
+
+def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of the ``width`` bytes from every position that has so many; equal to ``span_hashes`` of them."""
+    out = np.empty(max(len(data) - width + 1, 0), np.uint64)
+    up, down = _power_tables(_HASH_BLOCK + width + 1)
+    for lo in range(0, len(out), _HASH_BLOCK):
+        block = data[lo:lo + _HASH_BLOCK + width - 1]
+        sums = np.zeros(len(block) + 1, np.uint64)
+        np.cumsum(_VALUES[block] * up[:len(block)], out=sums[1:])
+        n = len(block) - width + 1
+        out[lo:lo + n] = (sums[width:] - sums[:n]) * down[:n]
+    return mix(out)
