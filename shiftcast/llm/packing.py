@@ -7,6 +7,7 @@ its prices finds the next pattern worth adding. Only the histogram, a few hundre
 
 from __future__ import annotations
 
+import functools
 import os
 import unicodedata
 import zlib
@@ -51,21 +52,28 @@ class WordTokens:
 
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
+        self.pieces: dict[str, list[int]] = {}
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
+    def _split(self, word: bytes) -> list[str]:
+        text = unicodedata.normalize("NFC", word.decode("utf-8", "replace"))
+        return _PIECES.findall(text.replace("Σ", "σ").lower())  # the tokenizer has no final sigma
+
     def _learn(self, hashes: list[int], words: list[bytes]) -> None:
-        clean = [unicodedata.normalize("NFC", w.decode("utf-8", "replace")) for w in words]
-        ids = np.array(self.tokenizer.encode(" ".join(clean), add_special_tokens=False).ids, np.int32)
-        pieces = np.cumsum([len(_PIECES.findall(w.lower())) for w in clean])
-        ends = np.r_[0, np.flatnonzero(self.ends_piece[ids]) + 1]
-        if pieces[-1] != len(ends) - 1:  # a sign that splits differently: take these words one by one
-            each = [self.tokenizer.encode(w, add_special_tokens=False).ids for w in clean]
-            ids, cuts = np.array([i for e in each for i in e], np.int32), np.cumsum([len(e) for e in each])
-        else:
-            cuts = ends[pieces]
+        split = [self._split(w) for w in words]
+        new = list({p: None for s in split for p in s if p not in self.pieces})
+        lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
+        ids = np.array([i for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], np.int32)
+        ends = np.flatnonzero(self.ends_piece[ids]) + 1
+        if len(ends) == len(new):
+            cuts, flat = [0, *ends.tolist()], ids.tolist()
+            self.pieces.update((p, flat[a:b]) for p, a, b in zip(new, cuts, cuts[1:]))
+        else:  # a sign that splits differently: take these one by one
+            self.pieces.update((p, self.tokenizer.encode(p, add_special_tokens=False).ids) for p in new)
+        found = [[i for p in s for i in self.pieces[p]] for s in split]
         self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes))))
-        self.starts = np.r_[self.starts, len(self.ids) + cuts]
-        self.ids = np.r_[self.ids, ids]
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum([len(f) for f in found])]
+        self.ids = np.r_[self.ids, np.fromiter((i for f in found for i in f), np.int32)]
 
     def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``END_ID``, and where each text begins (one more entry than texts)."""
@@ -75,8 +83,8 @@ class WordTokens:
             self._forget()
         hashes = hashes.tolist()
         new = [i for i, h in enumerate(hashes) if h not in self.slots]
-        for lo in range(0, len(new), 5_000):
-            part = new[lo:lo + 5_000]
+        for lo in range(0, len(new), 50_000):
+            part = new[lo:lo + 50_000]
             self._learn([hashes[i] for i in part], [t.data[starts[at[i]]:ends[at[i]]].tobytes() for i in part])
         slots = np.fromiter(map(self.slots.__getitem__, hashes), np.int64, len(hashes))[back]
         lengths = self.starts[slots + 1] - self.starts[slots]
@@ -91,10 +99,17 @@ class WordTokens:
         return out, offsets
 
 
+@functools.cache
+def word_tokens(path: str) -> WordTokens:
+    """One per worker process, so that later tasks know the words of earlier ones."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a worker for every core
+    return WordTokens(path)
+
+
 def _cut(path: str, size: int, unit: int, keep_ids: bool):
     """Tokenise and cut: whole sequences and a rest per text, ranked by length class within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task, ranks = WordTokens(path), TaskContext.get().partitionId(), np.zeros(LENGTH_CLASSES + 1, np.int64)
+        tokens, task, ranks = word_tokens(path), TaskContext.get().partitionId(), np.zeros(LENGTH_CLASSES + 1, np.int64)
         for batch in batches:
             for t in texts(batch):
                 ids, offsets = tokens.encode(t)
