@@ -3,11 +3,13 @@
 import datetime as dt
 import decimal
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from shiftcast.streaming import ledger_stream, upsert
+from shiftcast.streaming import ledger_stream, merge, upsert
 from shiftcast.streaming.merge import merge_deltas, record_deltas
 
 D = decimal.Decimal
@@ -108,3 +110,31 @@ def test_upserts_resume_and_replays_change_nothing(spark):
     deltas = record_deltas(records, shifts, F.unix_date(F.to_date("created_at")))
     merge_deltas(spark, table, deltas, os.path.join(work, "again"))
     assert _as_dict(upsert.totals_with_revisions(spark, table)) == got
+
+
+def test_a_second_upsert_takes_new_late_and_same_date_records(spark):
+    work = tempfile.mkdtemp(prefix="upsert-")
+    table, shifts = os.path.join(work, "table"), _shifts(spark)
+    more = SECOND + [("tips", 8, 4, D("3.00"), ts(2, 23)), ("sales", 9, 2, D("4.00"), ts(2, 23))]  # written on a staged date
+    for rows in (FIRST, FIRST + more, FIRST + more):
+        upsert.upsert_increments(spark, _records(spark, rows).dropDuplicates(["ledger", "record_id"]), shifts, table, work)
+        got, want = _as_dict(upsert.totals_with_revisions(spark, table)), expected(rows)
+        _check_totals(got, want)
+        assert {k: g.n_revisions for k, g in got.items()} == {k: len(w["dates"]) for k, w in want.items()}
+
+
+def test_a_merge_cut_short_is_finished_by_the_next(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="upsert-")
+    table, shifts = os.path.join(work, "table"), _shifts(spark)
+    records = lambda rows: _records(spark, rows).dropDuplicates(["ledger", "record_id"])
+
+    def crash(*args):
+        raise RuntimeError("crash between staging and publishing")
+
+    upsert.upsert_increments(spark, records(FIRST), shifts, table, work)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(merge, "_publish", crash)
+        upsert.upsert_increments(spark, records(FIRST + SECOND), shifts, table, work)
+    shutil.rmtree(os.path.join(table, "day=2024-05-01"))  # made by this test: as if replaced only by half
+    upsert.upsert_increments(spark, records(FIRST + SECOND), shifts, table, work)
+    _check_totals(_as_dict(upsert.totals_with_revisions(spark, table)), expected(FIRST + SECOND))
