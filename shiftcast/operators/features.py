@@ -55,7 +55,7 @@ def feature_profile(frame: DataFrame, features=FEATURE_COLUMNS, sparse_pct: floa
     aggs = []
     for i, c in enumerate(features):
         aggs += [F.avg(c).alias(f"m{i}"), F.stddev_samp(c).alias(f"s{i}"),
-                 (F.lit(100.0) * F.count_if(F.col(c) == 0) / F.count("*")).alias(f"z{i}")]
+                 F.try_divide(F.lit(100.0) * F.count_if(F.col(c) == 0), F.count("*")).alias(f"z{i}")]
     wide = frame.agg(*aggs)
     stack = ", ".join(f"'{c}', {i + 1}, m{i}, s{i}, z{i}" for i, c in enumerate(features))
     long = wide.selectExpr(f"stack({len(features)}, {stack}) as (feature, position, mean, std, pct_zero)")

@@ -133,8 +133,7 @@ def event_netting_impact(totals: DataFrame, locations_ok: DataFrame) -> DataFram
     zero = F.lit(0).cast("decimal(28,2)")
     both_s = F.col("base_sales").isNotNull() & F.col("event_sales").isNotNull()
     both_t = F.col("base_tips").isNotNull() & F.col("event_tips").isNotNull()
-    return detail.groupBy("location_id").agg(
-        F.first("event_location_id", ignorenulls=True).alias("event_location_id"),
+    impact = detail.groupBy("location_id").agg(
         F.count("*").alias("n_days"),
         F.count_if(F.col("base_sales").isNull() & F.col("base_tips").isNull()
                    & (F.col("event_sales").isNotNull() | F.col("event_tips").isNotNull()))
@@ -142,6 +141,9 @@ def event_netting_impact(totals: DataFrame, locations_ok: DataFrame) -> DataFram
         F.count_if((net_s < 0) | (net_t < 0)).alias("n_negative_days"),
         F.coalesce(F.sum(F.when(both_s, F.col("event_sales"))), zero).cast("decimal(28,2)").alias("sales_removed"),
         F.coalesce(F.sum(F.when(both_t, F.col("event_tips"))), zero).cast("decimal(28,2)").alias("tips_removed"))
+    # A linked location without any totals has a row of zeros.
+    return (linked.select(F.col("id").alias("location_id"), "event_location_id").join(impact, "location_id", "left")
+            .fillna(0, ["n_days", "n_event_only_days", "n_negative_days", "sales_removed", "tips_removed"]))
 
 
 def city_dictionary(locations_ok: DataFrame) -> DataFrame:
@@ -208,9 +210,11 @@ def ledger_quality_report(records: DataFrame, shifts: DataFrame, shifts_ok: Data
         F.count_if(F.col("has_shift") & F.col("eligible").isNull()).alias("ineligible_shift_records"))
     checks = ["repeated_rows", "orphan_records", "null_amounts", "negative_amounts", "late_records",
               "ineligible_shift_records"]
-    long = agg.unpivot(["ledger", "n_records"], checks, "check", "n")
+    # Both ledgers are reported, also one without records; its shares are null.
+    names = records.sparkSession.createDataFrame([("sales",), ("tips",)], "ledger string")
+    long = names.join(agg, "ledger", "left").fillna(0).unpivot(["ledger", "n_records"], checks, "check", "n")
     return long.select("ledger", "check", F.col("n").cast("bigint").alias("n"),
-                       (F.col("n") / F.col("n_records")).cast("double").alias("share"))
+                       F.try_divide("n", "n_records").cast("double").alias("share"))
 
 
 def clean_ledger_records(records: DataFrame, shifts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -31,11 +31,14 @@ def mark_open_days(panel: DataFrame) -> DataFrame:
 
 
 def weekly_open_days(df: DataFrame) -> DataFrame:
-    """``days_open_this_week`` and ``pct_open_week`` (open share of the location's panel days that week)."""
-    w = Window.partitionBy(ID, week_start(DATE))
-    opened = F.sum(F.col("is_open").cast("int")).over(w)
+    """``days_open_this_week`` and ``pct_open_week`` over the location's panel days of that week before the row.
+
+    Later days are not known when a day is forecast. The share is null on the first day of a week.
+    """
+    w = Window.partitionBy(ID, week_start(DATE)).orderBy(DATE).rowsBetween(Window.unboundedPreceding, -1)
+    opened = F.coalesce(F.sum(F.col("is_open").cast("int")).over(w), F.lit(0))
     return df.withColumns({"days_open_this_week": opened,
-                           "pct_open_week": opened / F.count(F.lit(1)).over(w)})
+                           "pct_open_week": F.try_divide(opened, F.count(F.lit(1)).over(w))})
 
 
 def open_day_rolling(df: DataFrame, y: str = Y) -> DataFrame:

@@ -30,8 +30,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 
 def write_panel_export(panel: DataFrame, path: str) -> None:
     """The dense panel as CSV, missing amounts written as the panel's missing-value text."""
-    panel.write.mode("errorifexists").option("header", True).option("nullValue", PANEL_MISSING_TEXT) \
-        .option("dateFormat", "yyyy-MM-dd").csv(path)
+    amounts = {c: F.coalesce(F.col(c).cast("string"), F.lit(PANEL_MISSING_TEXT)) for c in ("daily_sales", "daily_tips")}
+    panel.withColumns(amounts).write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
 
 
 def write_city_weather(weather_df: DataFrame, path: str, city_col: str = "city") -> None:

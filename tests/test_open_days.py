@@ -87,9 +87,9 @@ def _expected(rows):
         base.append(nz(r.ma_dow_4) if nz(r.ma_dow_4) is not None else f)
     df["ma_7_fallback"], df["baseline"] = fb, base
     week = df.date.map(lambda d: d - dt.timedelta(days=d.weekday()))
-    grp = df.groupby([df.location_id, week])
-    df["days_open_this_week"] = grp.is_open.transform("sum")
-    df["pct_open_week"] = df.days_open_this_week / grp.is_open.transform("size")
+    before = [df.is_open[(df.location_id == i) & (week == w) & (df.date < d)] for i, w, d in zip(df.location_id, week, df.date)]
+    df["days_open_this_week"] = [int(b.sum()) for b in before]
+    df["pct_open_week"] = [b.mean() if len(b) else None for b in before]
     return df
 
 
