@@ -97,3 +97,14 @@ def test_training_through_executor_sums_matches_whole_states(spark, monkeypatch)
         assert math.isclose(a["val_loss"], b["val_loss"], rel_tol=1e-9)
     for k, a in whole.state.params.items():
         np.testing.assert_allclose(summed.state.params[k], a, rtol=1e-9, atol=1e-12)
+
+
+def test_every_row_trains():
+    rng = np.random.default_rng(0)
+    for n in (1, 2, 256, 257, 513):
+        state = nw.init_state(n, 2, 0)
+        before = state.params["loc_emb"].copy()
+        x = rng.normal(size=(n, nw.N_FEATURES))
+        _, rows = nw.train_pass(state, x, np.arange(n), np.zeros(n, int), np.zeros(n), rng.normal(10, 1, n),
+                                nw.Hyper(weight_decay=0.0), rng)
+        assert rows == n and (state.params["loc_emb"] != before).any(axis=1).all()
