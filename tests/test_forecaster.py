@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shiftcast.model import network as nw
 from shiftcast.model import store
 from shiftcast.model.train import predict_frame
 from shiftcast.operators import metrics
@@ -99,12 +100,19 @@ def test_training_through_executor_sums_matches_whole_states(spark, monkeypatch)
         np.testing.assert_allclose(summed.state.params[k], a, rtol=1e-9, atol=1e-12)
 
 
-def test_every_row_trains():
-    rng = np.random.default_rng(0)
+def test_every_row_trains(monkeypatch):
+    rng, forward, seen = np.random.default_rng(0), nw.forward, []
+
+    def recorded(state, x, loc, *args, **kwargs):
+        seen.extend(loc.tolist())
+        return forward(state, x, loc, *args, **kwargs)
+
+    monkeypatch.setattr(nw, "forward", recorded)
     for n in (1, 2, 256, 257, 513):
         state = nw.init_state(n, 2, 0)
-        before = state.params["loc_emb"].copy()
-        x = rng.normal(size=(n, nw.N_FEATURES))
-        _, rows = nw.train_pass(state, x, np.arange(n), np.zeros(n, int), np.zeros(n), rng.normal(10, 1, n),
-                                nw.Hyper(weight_decay=0.0), rng)
-        assert rows == n and (state.params["loc_emb"] != before).any(axis=1).all()
+        before = state.params["b3"].copy()
+        seen.clear()
+        nw.train_pass(state, rng.normal(size=(n, nw.N_FEATURES)), np.arange(n), np.zeros(n, int), np.zeros(n),
+                      rng.normal(10, 1, n), nw.Hyper(), rng)
+        assert sorted(seen) == list(range(n))
+        assert state.params["b3"] != before and all(np.isfinite(v).all() for v in state.params.values())
