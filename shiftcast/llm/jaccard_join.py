@@ -33,7 +33,7 @@ BUCKET_ENTRIES = 2_000_000
 BLOCK_SETS = 2_000
 GROUP_SETS = 32
 _SKETCH_PCT = 40
-_FLUSH_ENTRIES = 3_000_000
+_FLUSH_ENTRIES = 1_500_000
 
 
 def shingle_sets(t: Texts, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
