@@ -51,54 +51,56 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.known, self.slots = np.empty(0, np.uint64), np.empty(0, np.int32)  # sorted word hashes and their places
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _split(self, word: bytes) -> list[str]:
         text = unicodedata.normalize("NFC", word.decode("utf-8", "replace"))
         return _PIECES.findall(text.replace("Σ", "σ").lower())  # the tokenizer has no final sigma
 
-    def _learn(self, hashes: list[int], words: list[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         split = [self._split(w) for w in words]
-        new = list({p: None for s in split for p in s if p not in self.pieces})
+        pieces = {p: i for i, p in enumerate(dict.fromkeys(p for s in split for p in s))}
+        new = list(pieces)
         lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
         ids = np.array([i for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], np.int32)
-        ends = np.flatnonzero(self.ends_piece[ids]) + 1
-        if len(ends) == len(new):
-            cuts, flat = [0, *ends.tolist()], ids.tolist()
-            self.pieces.update((p, flat[a:b]) for p, a, b in zip(new, cuts, cuts[1:]))
-        else:  # a sign that splits differently: take these one by one
-            self.pieces.update((p, self.tokenizer.encode(p, add_special_tokens=False).ids) for p in new)
-        found = [[i for p in s for i in self.pieces[p]] for s in split]
-        self.slots.update(zip(hashes, range(len(self.slots), len(self.slots) + len(hashes))))
-        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum([len(f) for f in found])]
-        self.ids = np.r_[self.ids, np.fromiter((i for f in found for i in f), np.int32)]
+        cuts = np.r_[0, np.flatnonzero(self.ends_piece[ids]) + 1]
+        if len(cuts) != len(new) + 1:  # a sign that splits differently: take these one by one
+            single = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in new]
+            ids, cuts = np.array([i for s in single for i in s], np.int32), np.r_[0, np.cumsum([len(s) for s in single])]
+        ids, bounds = _in_a_row(ids, cuts, np.fromiter((pieces[p] for s in split for p in s), np.int64))
+        self.starts = np.r_[self.starts, len(self.ids) + bounds[np.cumsum([len(s) for s in split])]]
+        self.ids = np.r_[self.ids, ids]
 
     def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``END_ID``, and where each text begins (one more entry than texts)."""
         starts, ends, first = word_bounds(t)
         hashes, at, back = np.unique(span_hashes(t.data, starts, ends), return_index=True, return_inverse=True)
-        if len(self.slots) + len(hashes) > _KNOWN_WORDS:
+        if len(self.known) + len(hashes) > _KNOWN_WORDS:
             self._forget()
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.slots]
+        place = np.searchsorted(self.known, hashes)
+        new = np.flatnonzero(np.searchsorted(self.known, hashes, "right") == place)
         for lo in range(0, len(new), 50_000):
-            part = new[lo:lo + 50_000]
-            self._learn([hashes[i] for i in part], [t.data[starts[at[i]]:ends[at[i]]].tobytes() for i in part])
-        slots = np.fromiter(map(self.slots.__getitem__, hashes), np.int64, len(hashes))[back]
-        lengths = self.starts[slots + 1] - self.starts[slots]
-        done = np.r_[0, np.cumsum(lengths)]
+            self._learn([t.data[starts[i]:ends[i]].tobytes() for i in at[new[lo:lo + 50_000]].tolist()])
+        self.slots = np.insert(self.slots, place[new], np.arange(len(self.known), len(self.known) + len(new)))
+        self.known = np.insert(self.known, place[new], hashes[new])
+        ids, done = _in_a_row(self.ids, self.starts, self.slots[np.searchsorted(self.known, hashes)][back])
         text_ends = done[first]
-        flat = np.arange(done[-1]) + np.repeat(self.starts[slots] - done[:-1], lengths)
         offsets = text_ends + np.arange(len(text_ends))
         out = np.full(offsets[-1], END_ID, np.int32)
         inside = np.ones(len(out), bool)
         inside[offsets[1:] - 1] = False
-        out[inside] = self.ids[flat]
+        out[inside] = ids
         return out, offsets
 
 
+def _in_a_row(ids: np.ndarray, starts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some items end to end, and where each begins; item i has ``ids[starts[i]:starts[i + 1]]``."""
+    lengths = starts[items + 1] - starts[items]
+    done = np.r_[0, np.cumsum(lengths)]
+    return ids[np.arange(done[-1]) + np.repeat(starts[items] - done[:-1], lengths)], done
+
+
 @functools.cache
 def word_tokens(path: str) -> WordTokens:
     """One per worker process, so that later tasks know the words of earlier ones."""
