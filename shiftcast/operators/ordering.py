@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftcast.session import materialize
+
 _RN = "__rn"
 
 
@@ -84,36 +86,49 @@ def previous_non_null(df: DataFrame, order_col: str, value_cols: Sequence[str],
 def sequential_codes(df: DataFrame, order: Sequence[str | Column], code_col: str = "code") -> DataFrame:
     """Number rows 0, 1, 2, ... in the given total order.
 
-    Meant for dictionaries (distinct cities or ids), whose size is that of a
-    dimension, not of the facts.
+    Rows are sorted by range and numbered within their task; the sizes of the
+    tasks before are added. The sorted rows are written once, since a second
+    sort could cut the ranges elsewhere.
     """
-    return df.withColumn(code_col, (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
-
-
-def global_exact_median(df: DataFrame, value_col: str, accuracy: int = 10000) -> float | None:
-    """Exact median (mean of the two middle values) of a column, computed distributedly.
-
-    An approximate quantile sketch brackets the middle ranks, a counting pass
-    verifies the bracket, and only the values inside it are ranked exactly.
-    When the bracket fails it widens to the full range, which stays exact.
+    placed = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "codes")
+    # The place holds the task above its lowest 33 bits, and below them the row within it.
+    placed = placed.withColumns({"_task": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    return (placed.join(F.broadcast(before), "_task")
+            .withColumn(code_col, F.col("_row") + F.col("_before")).drop("_place", "_task", "_row", "_before"))
+
+
+def global_exact_median(df: DataFrame, value_col: str, accuracy: int = 100_000) -> float | None:
+    """Exact median (mean of the two middle values) of a column; None without values.
+
+    A quantile sketch proposes values near the middle rank, and a counting pass
+    tells how many rows lie below each. If none of them is the median, the
+    search goes on between the two that enclose it. Every pass narrows the
+    range by about ``accuracy``, so few are needed at any size, and no rows are
+    sorted or collected, however many are equal.
     """
     vals = df.select(F.col(value_col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    eps = 4.0 / accuracy
-    stats = vals.agg(F.count("v").alias("n"),
-                     F.percentile_approx("v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)],
-                                         accuracy).alias("q")).first()
-    n = int(stats["n"])
-    if n == 0:
-        return None
-    k_lo, k_hi = (n - 1) // 2, n // 2
-    lo, hi = float(stats["q"][0]), float(stats["q"][1])
-    counts = vals.agg(F.count_if(F.col("v") < lo).alias("lt"),
-                      F.count_if(F.col("v") <= hi).alias("le")).first()
-    below = int(counts["lt"])
-    if not (below <= k_lo and int(counts["le"]) > k_hi):
-        lo, hi, below = float("-inf"), float("inf"), 0
-    window = vals.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-    ranked = window.withColumn("r", F.row_number().over(Window.orderBy("v")) - 1 + below)
-    picked = ranked.filter(F.col("r").isin(k_lo, k_hi)).select("r", "v").collect()
-    by_rank = {int(r["r"]): float(r["v"]) for r in picked}
-    return (by_rank[k_lo] + by_rank[k_hi]) / 2.0
+    v = F.col("v")
+    inside, below, rows = vals, 0, None
+    while True:
+        share = 0.5 if rows is None else (middle - below + 1) / rows
+        near = [min(max(share + step / accuracy, 0.0), 1.0) for step in (-2, 0, 2)]
+        sketch = inside.agg(F.count("v").alias("n"), F.percentile_approx("v", near, accuracy).alias("q")).first()
+        if rows is None:
+            if not sketch["n"]:
+                return None
+            n = rows = sketch["n"]
+            middle, upper = (n - 1) // 2, n // 2
+        pivots = list(dict.fromkeys(sketch["q"]))
+        counts = vals.agg(*[c for p in pivots for c in (F.count_if(v < p), F.count_if(v <= p), F.min(F.when(v > p, v)))]).first()
+        end = below + rows
+        for i, pivot in enumerate(pivots):
+            less, up_to, following = counts[3 * i:3 * i + 3]
+            if less <= middle < up_to:
+                return pivot if upper < up_to else (pivot + following) / 2.0
+            if up_to <= middle:
+                inside, below = inside.filter(v > pivot), up_to
+            elif less < end:
+                inside, end = inside.filter(v < pivot), less
+        rows = end - below
