@@ -62,10 +62,10 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
 
 
 def _write_shards(folder: str, file_bytes: int):
-    """Write sorted records; each record is a gzip member of its own."""
+    """Write sorted records; each record is a gzip member of its own. A row with ``refers_to`` precedes the page it marks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
-        attempt, shard, number, out = uuid.uuid4().hex, None, 0, None
+        attempt, shard, number, out, refers_to = uuid.uuid4().hex, None, 0, None, None
         done: list[tuple] = []
 
         def close():
@@ -74,6 +74,9 @@ def _write_shards(folder: str, file_bytes: int):
 
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in ("shard", "page_id", "url", "html", "refers_to"))):
+                if row[4] is not None:
+                    refers_to = row[4]
+                    continue
                 if out and (row[0] != shard or size >= file_bytes):
                     close()
                     number, out = (number + 1 if row[0] == shard else 0), None
@@ -81,9 +84,9 @@ def _write_shards(folder: str, file_bytes: int):
                     shard, records, size = row[0], 0, 0
                     temporary = f"_temporary-{attempt}-{shard:06d}-{number:05d}"
                     out = store.open_output_stream(f"{root}/{temporary}", compression=None)
-                data = gzip.compress(record(row[1], row[2], row[3] or b"", row[4]), 6, mtime=0)
+                data = gzip.compress(record(row[1], row[2], row[3] or b"", refers_to), 6, mtime=0)
                 out.write(data)
-                records, size = records + 1, size + len(data)
+                records, size, refers_to = records + 1, size + len(data), None
         if out:
             close()
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*done) if done else [[]] * 4, (pa.string(), pa.string(), pa.int64(), pa.int64()))],
@@ -104,7 +107,7 @@ def write_pages(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, min
                                     F.coalesce(F.length("html"), F.lit(0)).alias("n")), "payload-digests")
     firsts = (keys.where(F.col("n") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies"))
               .where("copies > 1"))
-    revisits = keys.join(firsts, "digest").where("page_id > refers_to").select(F.col("page_id").alias("_page"), "refers_to")
+    revisits = keys.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to")
 
     # Shard bounds come from a sample by hash, so they depend on the ids alone.
     rows = keys.count()
@@ -114,9 +117,10 @@ def write_pages(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, min
     bounds = sorted({sample[len(sample) * i // shards] for i in range(1, shards)}) if sample else []
     bound_list = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<long>")
     shard = F.size(F.filter(bound_list, lambda b: b <= F.col("page_id")))
-    sorted_pages = (pages.join(revisits, F.col("page_id") == F.col("_page"), "left").withColumn("shard", shard)
-                    .select("shard", "page_id", "url", "html", "refers_to")
-                    .repartition(len(bounds) + 1, "shard").sortWithinPartitions("shard", "page_id"))
+    # Revisit marks travel beside the pages and meet them in the sort, so every payload is shuffled once.
+    sorted_pages = (pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard)
+                    .repartitionById(len(bounds) + 1, "shard")
+                    .sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last()))
 
     store, root = open_store(folder)
     store.create_dir(root)
