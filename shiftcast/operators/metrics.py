@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftcast.functions import week_start
@@ -13,6 +13,12 @@ MIN_DAYS = 5
 REL_EPS = 1e-8
 
 
+def asymmetric_mae(pred: str, y: str, underweight: float = UNDERWEIGHT) -> Column:
+    """Mean absolute error in which forecasts that are too low count ``underweight`` times."""
+    d = F.col(pred) - F.col(y)
+    return F.avg(F.abs(d) * F.when(d < 0, underweight).otherwise(1.0))
+
+
 def daily_metrics(df: DataFrame, y: str = "daily_tips", pred: str = "pred", by: str = "split",
                   underweight: float = UNDERWEIGHT) -> DataFrame:
     """Per group: n, MAE, RMSE, asymmetric MAE (weights over n), bias and under-prediction share."""
@@ -21,7 +27,7 @@ def daily_metrics(df: DataFrame, y: str = "daily_tips", pred: str = "pred", by:
         F.count("*").alias("n"),
         F.avg(F.abs(d)).alias("MAE_daily"),
         F.sqrt(F.avg(d * d)).alias("RMSE_daily"),
-        F.avg(F.abs(d) * F.when(d < 0, underweight).otherwise(1.0)).alias("aMAE_daily"),
+        asymmetric_mae(pred, y, underweight).alias("aMAE_daily"),
         F.avg(d).alias("bias"),
         (F.lit(100.0) * F.count_if(F.col(pred) < F.col(y)) / F.count("*")).alias("underpred_pct"))
 

@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shiftcast.model import network as nw
 from shiftcast.model import store
@@ -61,6 +62,7 @@ class Trained:
     dictionaries: DataFrame
     result: TrainResult
     target_mode: str
+    hyper: nw.Hyper
 
 
 def train(spark: SparkSession, panel: DataFrame, weather_df: DataFrame, epochs: int = DEFAULT_EPOCHS,
@@ -76,22 +78,27 @@ def train(spark: SparkSession, panel: DataFrame, weather_df: DataFrame, epochs:
     n_loc = dictionaries.filter(F.col("kind") == "location").count()
     n_city = dictionaries.filter(F.col("kind") == "city").count()
     rows = model_rows(splits, scaler_vals, dictionaries)
-    rows = materialize(rows.repartition(F.xxhash64("location_id", "date")), "training-rows")
+    # In random order, so that any stretch of a partition is a fair sample of it.
+    rows = materialize(rows.repartition(F.xxhash64("location_id", "date")).sortWithinPartitions(F.xxhash64("date", "location_id")),
+                       "training-rows")
+    hyper = hyper or nw.Hyper()
     result = fit(rows.filter(F.col("split").isin("train", "val")), n_loc, n_city, epochs=epochs, seed=seed,
                  hp=hyper)
-    return Trained(frame, rows, scaler, dictionaries, result, target_mode)
+    return Trained(frame, rows, scaler, dictionaries, result, target_mode, hyper)
 
 
 def _predictions(trained: Trained) -> DataFrame:
-    return predict_frame(trained.rows, trained.result.state,
-                         ["location_id", "city_id", "date", "split", "daily_tips", "base"])
+    """Forecasts of the held-out rows, written once for all that is computed from them."""
+    held_out = trained.rows.filter(F.col("split").isin("val", "test"))
+    return materialize(predict_frame(held_out, trained.result.state,
+                                     ["location_id", "city_id", "date", "split", "daily_tips", "base"]), "predictions")
 
 
 def train_tip_forecaster(spark: SparkSession, tables_dir: str, epochs: int = DEFAULT_EPOCHS,
                          out_dir: str | None = None) -> DataFrame:
     """Train on the landed panel and weather; daily metrics of the kept model on val and test."""
     trained = train(spark, read_panel_export(spark, tables_dir), read_weather_files(spark, tables_dir), epochs)
-    preds = _predictions(trained).filter(F.col("split").isin("val", "test"))
+    preds = _predictions(trained)
     out = metrics.daily_metrics(preds, pred="pred_tips")
     if out_dir:
         write_training_outputs(spark, trained, preds, out_dir)
@@ -121,7 +128,7 @@ def encode_id_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save(spark: SparkSession, trained: Trained, path: str) -> None:
     store.save_model(spark, path, trained.result.state, trained.scaler, trained.dictionaries,
-                     features.FEATURE_COLUMNS, trained.target_mode, trained.result.best_pass, nw.Hyper(),
+                     features.FEATURE_COLUMNS, trained.target_mode, trained.result.best_pass, trained.hyper,
                      history_frame(spark, trained.result))
 
 
@@ -144,12 +151,33 @@ def score_tip_forecast(spark: SparkSession, tables_dir: str, epochs: int = DEFAU
     path = model_dir or scratch_path(spark, "forecaster")
     save(spark, trained, path)
     preds = score(spark, panel.filter(F.col("date") >= F.lit(start)), weather_df, path)
-    out = preds.select("location_id", "city_id", "date", "daily_tips", "pred_tips")
     if out_dir:
-        out.write.mode("errorifexists").parquet(os.path.join(out_dir, "daily_forecast"))
+        daily_dir = os.path.join(out_dir, "daily_forecast")
+        preds.write.mode("errorifexists").parquet(daily_dir)
+        preds = spark.read.parquet(daily_dir)
         metrics.weekly_rollup(preds, pred="pred_tips", by=()).write.mode("errorifexists") \
             .parquet(os.path.join(out_dir, "weekly_forecast"))
-    return out
+    return preds.select("location_id", "city_id", "date", "daily_tips", "pred_tips")
+
+
+def saved_weeks(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The weekly forecasts that a scoring run saved; fails when they are absent or lack their values."""
+    try:
+        weekly = spark.read.parquet(os.path.join(run_dir, "weekly_forecast"))
+    except AnalysisException as exc:
+        raise FileNotFoundError(f"no weekly forecast in {run_dir}") from exc
+    absent = {"true_weekly", "pred_weekly"} - set(weekly.columns)
+    if absent:
+        raise ValueError(f"the weekly forecast in {run_dir} lacks {', '.join(sorted(absent))}")
+    return weekly
+
+
+def saved_forecast_report(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Per location, the weekly and daily error of a scoring run's saved forecasts, beside the base forecast's daily error."""
+    daily = spark.read.parquet(os.path.join(run_dir, "daily_forecast")).groupBy("location_id").agg(
+        F.count("*").alias("n_days"), metrics.asymmetric_mae("pred_tips", "daily_tips").alias("amae_daily"),
+        metrics.asymmetric_mae("base", "daily_tips").alias("base_amae_daily"))
+    return metrics.location_performance(saved_weeks(spark, run_dir)).join(daily, "location_id")
 
 
 def write_training_outputs(spark: SparkSession, trained: Trained, preds: DataFrame, out_dir: str) -> None:

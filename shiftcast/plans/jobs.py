@@ -203,3 +203,15 @@ def score_tip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the earlier rows, save and reload the model, score the later rows, write the forecasts."""
     out = run_folder(spark, "score_tip_forecast")
     return forecaster.score_tip_forecast(spark, tables_dir, model_dir=os.path.join(out, "model"), out_dir=out)
+
+
+def trained_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the later rows and report the saved forecasts' error per location, with the series of the best and worst."""
+    out = run_folder(spark, "trained_forecast_report")
+    forecaster.score_tip_forecast(spark, tables_dir, model_dir=os.path.join(out, "model"), out_dir=out)
+    report = forecaster.saved_forecast_report(spark, out)
+    report = _keep(report.orderBy(F.col("mae_avg_per_day").asc_nulls_last(), "location_id"), out, "report")
+    series = metrics.forecast_series(forecaster.saved_weeks(spark, out), metrics.best_worst_locations(report))
+    writers.write_table(series.orderBy("list", "location_id", "week"), os.path.join(out, "series"))
+    writers.write_table(metrics.relative_error_outliers(report), os.path.join(out, "relative_error_outliers"))
+    return report

@@ -1,15 +1,15 @@
 """The forecaster: exact save/load round trip, and held-out accuracy against the base forecast."""
 
-import math
 import os
 import tempfile
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from shiftcast.model import network as nw
-from shiftcast.model import store
+from shiftcast.model import store, train
 from shiftcast.model.train import predict_frame
 from shiftcast.operators import metrics
 from shiftcast.plans import forecaster
@@ -56,48 +56,57 @@ def test_model_beats_the_base_forecast_on_held_out_rows(spark):
     assert min(losses) < losses[0]
 
 
-def test_executor_side_average_equals_local_average(spark):
-    from shiftcast.model import network as nw
-    from shiftcast.model import train as T
-
-    states = [nw.init_state(5, 3, seed) for seed in (1, 2, 3)]
-    for i, st in enumerate(states):
-        st.step = 10 + i
-        for g in ("m", "v"):
-            for k, a in st.params.items():
-                getattr(st, g)[k] = np.full_like(a, float(i + 1))
-    weights = [7, 0, 3]  # a partition without training rows adds nothing
-    rows = []
-    for pid, (st, n) in enumerate(zip(states, weights)):
-        rows.append((pid, n, 0.0, 0, 0.0, st.step, "", "", pid, [], [], b""))
-        if n:
-            rows += [(pid, n, 0.0, 0, 0.0, 0, g, k, b, list(shape), vals.tolist(), b"")
-                     for g, k, b, shape, vals in T._state_blocks(st, float(n))]
-    blocks = spark.createDataFrame(rows, T.PASS_SCHEMA).repartition(3)
-    want = T._average([(n, st) for st, n in zip(states, weights) if n])
-    out = T._summed(blocks)
-    got = T._state_from_sums(states[0], [r for r in out if r["grp"]], sum(weights), 12)
-    for g in ("params", "stats", "m", "v"):
-        for k, a in getattr(want, g).items():
-            np.testing.assert_allclose(getattr(got, g)[k], a, rtol=1e-12, atol=1e-12)
-    assert sorted(r["n_train"] for r in out if not r["grp"]) == [0, 3, 7]
-
-
-def test_training_through_executor_sums_matches_whole_states(spark, monkeypatch):
-    from shiftcast.model import train as T
-
-    trained = _train(spark, "sf0.001", epochs=3)
-    rows = trained.rows.filter(F.col("split").isin("train", "val")).repartition(3, "loc_code")
-    n_loc = trained.dictionaries.filter(F.col("kind") == "location").count()
-    n_city = trained.dictionaries.filter(F.col("kind") == "city").count()
-    whole = T.fit(rows, n_loc, n_city, epochs=3, seed=5)
-    monkeypatch.setattr(T, "DRIVER_SUM_BYTES", 0)
-    summed = T.fit(rows, n_loc, n_city, epochs=3, seed=5)
-    assert [h["pass"] for h in summed.history] == [h["pass"] for h in whole.history]
-    for a, b in zip(summed.history, whole.history):
-        assert math.isclose(a["val_loss"], b["val_loss"], rel_tol=1e-9)
-    for k, a in whole.state.params.items():
-        np.testing.assert_allclose(summed.state.params[k], a, rtol=1e-9, atol=1e-12)
+def test_a_pass_averages_partitions_by_their_rows(spark):
+    """One partition trains on a single row, one on 257 and one on none."""
+    features = F.array(*[F.sin(F.col("id") * (i + 1)) for i in range(nw.N_FEATURES)])
+    rows = spark.range(0, 771, 1, 3).where("id between 256 and 513").select(
+        "id", F.lit("train").alias("split"), features.alias("features"), (F.col("id") % 7).alias("loc_code"),
+        (F.col("id") % 3).alias("city_code"), F.lit(10.0).alias("base"), (F.col("id") % 11).cast("double").alias("y"))
+    pdf = rows.toPandas()
+    states = []
+    for partition, part in enumerate((pdf[pdf["id"] == 256], pdf[pdf["id"] > 256])):
+        state = nw.init_state(7, 3, 5)
+        _, n = nw.train_pass(state, *train._arrays(part), nw.Hyper(), np.random.default_rng([5, 1, partition]))
+        states.append((n, state))
+    assert [n for n, _ in states] == [1, 257]
+    result = train.fit(rows, 7, 3, epochs=1, seed=5)
+    for group in train.STATE_GROUPS:
+        for name, got in getattr(result.state, group).items():
+            want = sum(n * getattr(s, group)[name] for n, s in states) / 258
+            np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-12)
+    assert result.state.step == 1  # the row left over from 256 joined the batch before it
+
+
+def test_the_kept_pass(spark):
+    """The lowest validation loss wins, earliest on ties; without validation rows the last pass is kept."""
+    row = ([0.5] * nw.N_FEATURES, 0, 0, 10.0, 40.0)
+    schema = "split string, features array<double>, loc_code long, city_code long, base double, y double"
+    fitted = lambda splits: train.fit(spark.createDataFrame([(s, *row) for s in splits], schema), 1, 1, epochs=3)
+    result = fitted(["train", "train", "val"])
+    losses = [h["val_loss"] for h in result.history]
+    assert result.best_pass == losses.index(min(losses)) + 1
+    tied = fitted(["val"])
+    assert len({h["val_loss"] for h in tied.history}) == 1 and tied.best_pass == 1
+    assert fitted(["train", "train"]).best_pass == 3
+
+
+def test_report_of_saved_forecasts(spark):
+    """Two weeks of one location: a full week that is 10 too low each day, and one day that is 5 too high."""
+    run = tempfile.mkdtemp(prefix="run-")
+    with pytest.raises(FileNotFoundError):
+        forecaster.saved_weeks(spark, run)
+    days = [(1, date(2025, 3, 3 + i), 100.0, 90.0, 96.0) for i in range(7)] + [(1, date(2025, 3, 10), 50.0, 55.0, 50.0)]
+    daily = spark.createDataFrame(days, "location_id long, date date, daily_tips double, pred_tips double, base double")
+    daily.write.parquet(f"{run}/daily_forecast")
+    metrics.weekly_rollup(daily, pred="pred_tips", by=()).write.parquet(f"{run}/weekly_forecast")
+    (row,) = forecaster.saved_forecast_report(spark, run).collect()
+    assert (row.n_weeks, row.avg_days_per_week, row.partial_ratio, row.n_days) == (2, 4.0, 0.5, 8)
+    assert (row.mae_weekly, row.mae_avg_per_day) == (37.5, 7.5)
+    assert row.amae_daily == pytest.approx((7 * 15 + 5) / 8) and row.base_amae_daily == pytest.approx(7 * 6 / 8)
+    other = tempfile.mkdtemp(prefix="run-")
+    daily.select("location_id").write.parquet(f"{other}/weekly_forecast")
+    with pytest.raises(ValueError):
+        forecaster.saved_weeks(spark, other)
 
 
 def test_every_row_trains(monkeypatch):
