@@ -214,14 +214,15 @@ def train(samples: list[tuple[str | None, int]], seed: int = 7) -> Network:
     at, inside = words.spread(starts, owner)
     window_scores = (suspicion[words.rows[at, 0]] ** 2 * inside).sum(axis=1)
     moments: dict = {}
-    for passes in (6, 4, 4):
+    for turn, passes in enumerate((6, 4, 4)):
+        if turn:
+            window_scores = np.concatenate([net.score_rows(words.rows[at[lo:lo + _SCORED_AT_ONCE]], inside[lo:lo + _SCORED_AT_ONCE])
+                                            for lo in range(0, len(at), _SCORED_AT_ONCE)])
         order = np.lexsort((-window_scores, owner))
         begin = np.flatnonzero(np.r_[True, np.diff(owner[order]) > 0])
         rank = np.arange(len(order)) - np.repeat(begin, np.diff(np.r_[begin, len(order)]))
         chosen = order[rank < np.where(y[owner[order]] > 0, 1, 3)]
         _fit(net, words.rows[at[chosen]], inside[chosen], y[owner[chosen]], passes, rng, moments)
-        window_scores = np.concatenate([net.score_rows(words.rows[at[lo:lo + _SCORED_AT_ONCE]], inside[lo:lo + _SCORED_AT_ONCE])
-                                        for lo in range(0, len(at), _SCORED_AT_ONCE)])
     return net
 
 
