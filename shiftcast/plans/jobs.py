@@ -71,6 +71,15 @@ def ledger_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keep(ledger_flow.ledger_quality_report(spark, tables_dir), out, "report")
 
 
+def extend_saved_city_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extended city dictionary, written with the location dimension that uses its codes."""
+    out = run_folder(spark, "extend_saved_city_codes")
+    codes = _keep(ledger_flow.extend_saved_city_codes(spark, tables_dir), out, "city_dictionary")
+    dimension = ledger.location_dimension(ledger_flow.eligible_locations(spark, tables_dir), codes)
+    writers.write_table(dimension, os.path.join(out, "location_dimension"))
+    return codes
+
+
 # Landed-panel and weather jobs.
 
 def enrich_panel_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.operators import ledger
+from shiftcast.functions import city_key
+from shiftcast.operators import encode, ledger
 from shiftcast.session import materialize
 from shiftcast.sources.ledgers import read_ledgers, stack_records
+from shiftcast.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, tables_dir: str):
@@ -49,6 +51,12 @@ def city_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.city_dictionary(eligible_locations(spark, tables_dir))
 
 
+def extend_saved_city_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City codes that keep those of the landed panel, and number only new cities."""
+    saved = read_table(spark, tables_dir, "panel_export").select(city_key("location_city").alias("city_name"), "city_id")
+    return encode.extend_city_codes(city_dictionary(spark, tables_dir), saved)
+
+
 def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     locs = eligible_locations(spark, tables_dir)
     return ledger.location_dimension(locs, ledger.city_dictionary(locs))
