@@ -1,8 +1,8 @@
 """Remove passages of 100 bytes or more that occur earlier in the corpus, with suffix arrays.
 
 Every 100-byte string is filed under the smallest hash among its 32-byte parts, so equal strings meet wherever they
-stand. Neighbouring strings mostly share that hash and travel as one stretch of text. Stretches whose hash occurs
-nowhere else are left out; the others are dealt into shards, and a suffix array of each shard shows which strings
+stand. Neighbouring strings mostly share that hash and travel as one stretch of text. Stretches whose hash stands
+at one place only are left out; the others are dealt into shards, and a suffix array of each shard shows which strings
 are equal. Equal stretches, such as those of copied documents, enter the array once.
 """
 
@@ -31,13 +31,16 @@ _FLUSH_ENTRIES = 1_000_000
 _FLUSH_BYTES = 24 << 20
 
 
-def stretches(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one key: first start, end of the starts, key, and text. Strings stay in a text."""
+def stretches(t: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one key: first start, end of the starts, key, and text. Strings stay in a text.
+
+    ``hashes`` are those of the part at every place.
+    """
     n = len(t.data) - MATCH_BYTES + 1
     if n <= 0:
         none = np.empty(0, np.int64)
         return none, none, none.astype(np.uint64), none
-    least = window_hashes(t.data, PART_BYTES)
+    least = hashes
     width, parts = 1, MATCH_BYTES - PART_BYTES + 1
     while 2 * width <= parts:
         least = np.minimum(least[:-width], least[width:])
@@ -54,9 +57,16 @@ def stretches(t: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return begin, end, least[begin], owner[begin]
 
 
-def _long(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """One part reaches no more strings than it has places in them; a longer stretch repeats its part."""
-    return end - begin > MATCH_BYTES - PART_BYTES + 1
+def _repeat_key(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """Which stretches hold their key's part at two places or more. Only those can repeat a string of their own."""
+    parts = MATCH_BYTES - PART_BYTES + 1
+    first, last = begin, end
+    for k in range(parts):  # every string has the part: the first string its first place, the last string its last
+        at = begin + (parts - 1 - k)
+        first = np.where(hashes[at] == key, at, first)
+        at = end - 1 + k
+        last = np.where(hashes[at] == key, at, last)
+    return first < last
 
 
 def text_names(t: Texts) -> np.ndarray:
@@ -85,9 +95,11 @@ def _file_keys(buckets: int):
             for t in texts(batch, chunk_bytes=_CHUNK):
                 names = text_names(t)
                 fresh = np.array([n not in seen and not seen.add(n) for n in names.tolist()])
-                begin, end, key, owner = stretches(t)
+                hashes = window_hashes(t.data, PART_BYTES)
+                begin, end, key, owner = stretches(t, hashes)
                 kept = fresh[owner]
-                held.append((key[kept], names[owner[kept]], _long(begin, end)[kept]))
+                begin, end, key, owner = begin[kept], end[kept], key[kept], owner[kept]
+                held.append((key, names[owner], _repeat_key(hashes, begin, end, key)))
                 entries += len(held[-1][0])
                 if entries >= _FLUSH_ENTRIES:
                     yield flush()
@@ -98,7 +110,7 @@ def _file_keys(buckets: int):
 
 
 def _repeated_keys(buckets: int):
-    """Send the keys that occur twice or more back to the buckets of their texts."""
+    """Send the keys that occur twice or more, in one stretch or several, back to the buckets of their texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, names, again in unpacked(batches, np.uint64, np.int64, bool):
             order = np.argsort(keys, kind="stable")
@@ -133,7 +145,7 @@ def _deal(shards: int):
 
         for batch in batches:
             for t in texts(batch, chunk_bytes=_CHUNK):
-                begin, end, key, owner = stretches(t)
+                begin, end, key, owner = stretches(t, window_hashes(t.data, PART_BYTES))
                 wanted = [np.frombuffer(k, np.uint64) for k in t.rows.column("keys").to_pylist()]
                 cuts = np.searchsorted(owner, np.arange(len(wanted) + 1))
                 kept = np.concatenate([np.isin(key[a:b], w) for a, b, w in zip(cuts[:-1], cuts[1:], wanted)])

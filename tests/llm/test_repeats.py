@@ -53,5 +53,13 @@ def test_removed_bytes_equal_brute_force(spark):
     assert all((r.kept_text is None) == (r.n_removed == 0) for r in got)
 
 
+def test_text_that_repeats_itself_at_a_short_distance(spark):
+    """Each text alone in its table, so that no other text has its strings."""
+    unit = "".join(random.Random(3).sample([chr(c) for c in range(48, 123)], 68))
+    for text in ("x" * 150, "ab" * 60, (unit * 3)[:168], (unit * 3)[:167], "-" + unit[:40] * 4 + "+"):
+        r, = remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+        assert {1: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256)} == brute_force([(1, text)])
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
