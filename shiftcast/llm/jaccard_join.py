@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 from math import ceil
 
 import numpy as np
@@ -74,10 +75,19 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                    pa.array([set_id(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_id"])
 
 
+def _sketch_size(n: int | np.ndarray, pct: int) -> int | np.ndarray:
+    """How many of its smallest hashes a set of ``n`` shows: more than it can have outside a set it links to."""
+    return -(-n * min(100, max(_SKETCH_PCT, 2 * (100 - pct))) // 100)
+
+
+@cache
 def _least_shared(n: int, pct: int) -> int:
-    """How many of its sketched shingles a set of ``n`` shares at least with any set it links to."""
-    smaller = -(-n * pct // 100)
-    return max(1, -(-smaller * _SKETCH_PCT // 100) - smaller * (100 - pct) // 100)
+    """How many of its sketched shingles a set of ``n`` shares at least with the sketch of any set it links to.
+
+    Rounding makes the bound of some larger sizes lower than that of smaller ones, so all sizes it can link to count.
+    """
+    sizes = np.arange(-(-n * pct // 100), n * 100 // pct + 1)
+    return int((_sketch_size(sizes, pct) - sizes * (100 - pct) // 100).min())
 
 
 def _sketches(buckets: int, pct: int):
@@ -99,7 +109,7 @@ def _sketches(buckets: int, pct: int):
                 for s in shingle_sets(t):
                     if len(s) and (name := set_id(s)) not in seen:
                         seen.add(name)
-                        held.append((s[:-(-len(s) * _SKETCH_PCT // 100)], name, len(s)))
+                        held.append((s[:_sketch_size(len(s), pct)], name, len(s)))
                         entries += len(held[-1][0])
                 if entries >= _FLUSH_ENTRIES:
                     yield flush()
@@ -137,7 +147,7 @@ def _rarest(pct: int):
             at = np.flatnonzero(np.r_[True, sets[1:] != sets[:-1]])
             shared = np.diff(np.r_[at, len(sets)])
             n = lengths[at].astype(np.int64)
-            sketch = -(-n * _SKETCH_PCT // 100)
+            sketch = _sketch_size(n, pct)
             least = np.array([_least_shared(x, pct) for x in n.tolist()])
             # The unshared ones are the rarest; what is left of the prefix goes to the shared ones.
             room = sketch - least + 1 - (sketch - shared)
@@ -263,7 +273,7 @@ def jaccard_components(docs: DataFrame, threshold_pct: int = THRESHOLD_PCT) -> D
     classes = (sizes.where("n_shingles > 0").groupBy("set_id")
                .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n")))
     total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = max(1, ceil(total * _SKETCH_PCT / 100 / BUCKET_ENTRIES), spark.sparkContext.defaultParallelism)
+    buckets = max(1, ceil(_sketch_size(total, threshold_pct) / BUCKET_ENTRIES), spark.sparkContext.defaultParallelism)
 
     packed = "bucket int, c0 binary, c1 binary, c2 binary"
     sketched = (docs.mapInArrow(_sketches(buckets, threshold_pct), packed)

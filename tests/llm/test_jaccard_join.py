@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from shiftcast.llm.jaccard_join import jaccard_components
+from shiftcast.llm.jaccard_join import _least_shared, _sketch_size, jaccard_components
 
 
 def shingles(text: str | None) -> set:
@@ -61,5 +61,29 @@ def test_family_larger_than_a_block(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(docs).collect()} == brute_force(rows)
 
 
+def test_short_texts_at_the_threshold(spark):
+    """Texts beside themselves without their last words, for all small sizes that still reach 80%."""
+    rng, texts = random.Random(4), []
+    for size in range(4, 21):
+        for missing in range(1, size // 5 + 1):
+            for _ in range(6):
+                words = ["".join(rng.choices("abcdefgh", k=8)) for _ in range(size + 4)]
+                texts += [" ".join(words), " ".join(words[:-missing])]
+    rows = list(enumerate(texts))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (len(shingles(t)), i - i % 2) for i, t in rows}
+
+
+def test_linked_sets_share_as_much_of_their_sketches_as_the_filter_assumes():
+    for pct in (30, 50, 60, 80, 95, 100):
+        for a in range(1, 80):
+            for b in range(a, a * 100 // pct + 1):
+                both = -(-pct * (a + b) // (100 + pct))  # the fewest common shingles of a linked pair
+                if both <= a:
+                    # At worst the shingles that only one of them has come first in its sketch.
+                    shared = min(_sketch_size(n, pct) - (n - both) for n in (a, b))
+                    assert 1 <= max(_least_shared(a, pct), _least_shared(b, pct)) <= shared
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
