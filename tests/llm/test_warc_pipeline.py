@@ -47,3 +47,27 @@ def test_pipeline(spark, sf_small):
         assert kept.columns == docs.columns and 0 < kept.count() <= 2 * before.count()
     pieces = corpus_pipeline.STAGES[-1][1](spark, kept, sf_small)
     assert {r.doc_id for r in pieces.collect()} == {r.doc_id for r in kept.collect()}
+
+
+def test_rows_with_null_and_repeated_ids(spark, sf_small):
+    """Invented texts: every distinct one stays once, whatever its id."""
+    texts = [" ".join(f"{word}{i}" for word in ("river", "stone", "garden", "window", "paper", "morning", "bread")) for i in range(8)]
+    ids = [None, None, 5, 5, 5, 9, -3, None]
+    rows = [*zip(ids, texts), (5, texts[2]), (None, texts[0]), (9, texts[6])]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows], "doc_id long, text string, source string")
+    named = corpus_pipeline.with_unique_ids(docs).collect()
+    assert sorted(r.text for r in named) == sorted(t for _, t in rows)
+    assert len({r.doc_id for r in named} - {None}) == len(rows) and {5, 9, -3} < {r.doc_id for r in named}
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = spark.createDataFrame(stage(spark, kept, sf_small).collect(), docs.schema)
+    assert sorted(r.text for r in kept.collect()) == texts
+    mixed = corpus_pipeline.mix_sources(spark, kept, sf_small).groupBy("doc_id").count().collect()
+    assert len(mixed) == len(texts) and max(r["count"] for r in mixed) == 2
+
+
+@pytest.mark.parametrize("ids, kind", [([None, None], "long"), ([2**63 - 1, 4, 4, None], "long"), ([2**31 - 2, 1, 1, None], "int")])
+def test_new_ids_fit_their_type(spark, ids, kind):
+    docs = spark.createDataFrame([(i, "x") for i in ids], f"doc_id {kind}, text string")
+    got = [r.doc_id for r in corpus_pipeline.with_unique_ids(docs).collect()]
+    assert len(set(got) - {None}) == len(ids) and {*ids} - {None} <= {*got}
