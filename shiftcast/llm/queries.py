@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.llm import jaccard_join, kd_shards, mixing, neighbours, packing, quality, repeats, toxicity, warc
+from shiftcast.llm import (credentials, jaccard_join, kd_shards, mixing, neighbours, packing, periodic, quality, repeats, toxicity,
+                           warc, whitening)
 from shiftcast.session import scratch_path
 from shiftcast.sources.tables import read_table
 
@@ -68,3 +69,31 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decide how many words of each document a mix by source weights takes."""
     return mixing.plan_mix(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Project all embeddings on their four main axes. Squared deviations beyond the range of a long are null."""
+    whitened = whitening.whiten(read_table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Per document the number of its word-for-word loops, the longest one, and digests of all loops and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return periodic.collapse_runs(docs).withColumn("top", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("top.before")).alias("start"), "top.length",
+        (-F.col("top.short")).alias("period"), F.expr("1000 * top.length div -top.short").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_credentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count the credentials that rules find in every document, and list all spans as kind:start:end."""
+    kinds = list(credentials.RULES)
+    name = F.array(*map(F.lit, kinds))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(name, s["kind"]), s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("by_rule", lambda s: s["kind"] == kind)).cast("long")
+    return credentials.find_credentials(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *(count(k).alias(f"n_{kind}") for k, kind in enumerate(kinds)), F.sha2(listed("by_rule"), 256).alias("base_sha256"),
+        listed(F.array_sort(F.concat("by_rule", "by_format"))).alias("spans"))

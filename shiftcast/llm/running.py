@@ -1,4 +1,4 @@
-"""Prefix sums over tables of any size, within keys of any size."""
+"""Prefix sums and row numbers over tables of any size."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from math import ceil, log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftcast.session import materialize
+
 BLOCK_ROWS = 20_000
 
 
@@ -28,3 +30,15 @@ def with_sum_before(df: DataFrame, key: str, order: str, tie: str, amount: Colum
     return (df.withColumn(name, F.coalesce(F.sum("_amount").over(inside), F.lit(0)))
             .join(ranges, [key, "_range"])
             .withColumn(name, F.col(name) + F.col("_earlier")).drop("_range", "_amount", "_earlier"))
+
+
+def numbered(df: DataFrame, label: str, name: str = "row") -> DataFrame:
+    """Write ``df`` and number its rows from 0 without gaps, in the order in which they lie in its partitions."""
+    rows = materialize(df.withColumn("_at", F.monotonically_increasing_id()), label)
+    task = F.shiftright("_at", 33)  # the upper bits of a row's place are its task, the lower ones its place there
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = rows.groupBy(task.alias("_task")).agg(F.count("*").alias("_n")).select(
+        "_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (rows.withColumn("_task", task).join(F.broadcast(tasks), "_task")
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
+            .drop("_task", "_before", "_at"))
