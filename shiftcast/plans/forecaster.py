@@ -28,11 +28,11 @@ SCORING_START = date(2025, 3, 1)
 DEFAULT_EPOCHS = 200
 
 
-def feature_frame_for(panel: DataFrame, weather_df: DataFrame) -> DataFrame:
-    """Enrich, impute (rates fitted on these rows) and feature a panel slice."""
+def imputed_panel(panel: DataFrame, weather_df: DataFrame) -> DataFrame:
+    """Enrich and impute (rates fitted on these rows) a panel slice, written once for all that reads it."""
     attached = weather.attach_weather(panel, weather_df)
-    enriched = weather.weather_flags(weather.fill_weather_panel_scope(attached))
-    return features.feature_frame(impute.impute_sales_tips(enriched))
+    enriched = materialize(weather.weather_flags(weather.fill_weather_panel_scope(attached)), "enriched-panel")
+    return materialize(impute.impute_sales_tips(enriched), "enriched-imputed-panel")
 
 
 def model_rows(frame: DataFrame, scaler_vals, dictionaries: DataFrame) -> DataFrame:
@@ -56,6 +56,7 @@ def model_rows(frame: DataFrame, scaler_vals, dictionaries: DataFrame) -> DataFr
 
 @dataclass
 class Trained:
+    imputed: DataFrame
     frame: DataFrame
     rows: DataFrame
     scaler: DataFrame
@@ -68,29 +69,25 @@ class Trained:
 def train(spark: SparkSession, panel: DataFrame, weather_df: DataFrame, epochs: int = DEFAULT_EPOCHS,
           seed: int = 42, target_mode: str = "tips", hyper: nw.Hyper | None = None) -> Trained:
     """Fit the forecaster on a panel: random per-location split, scaler on train rows, codes on all rows."""
-    frame = materialize(feature_frame_for(panel, weather_df), "feature-frame")
+    imputed = imputed_panel(panel, weather_df)
+    frame = materialize(features.feature_frame(imputed), "feature-frame")
     splits = split.split_random(frame, seed=seed)
     scaler = scaling.fit_scaler(splits.filter(F.col("split") == "train"))
     scaler_vals = scaling.scaler_values(scaler)
     dictionaries = encode.fit_id_codes(frame, "location_id", "location") \
         .unionByName(encode.fit_id_codes(frame, "city_id", "city"))
     dictionaries = materialize(dictionaries, "id-codes")
-    n_loc = dictionaries.filter(F.col("kind") == "location").count()
-    n_city = dictionaries.filter(F.col("kind") == "city").count()
     rows = model_rows(splits, scaler_vals, dictionaries)
-    # In random order, so that any stretch of a partition is a fair sample of it.
-    rows = materialize(rows.repartition(F.xxhash64("location_id", "date")).sortWithinPartitions(F.xxhash64("date", "location_id")),
-                       "training-rows")
+    rows = materialize(rows, "training-rows")
     hyper = hyper or nw.Hyper()
-    result = fit(rows.filter(F.col("split").isin("train", "val")), n_loc, n_city, epochs=epochs, seed=seed,
-                 hp=hyper)
-    return Trained(frame, rows, scaler, dictionaries, result, target_mode, hyper)
+    result = fit(rows.filter(F.col("split").isin("train", "val")), epochs=epochs, seed=seed, hp=hyper)
+    return Trained(imputed, frame, rows, scaler, dictionaries, result, target_mode, hyper)
 
 
 def _predictions(trained: Trained) -> DataFrame:
     """Forecasts of the held-out rows, written once for all that is computed from them."""
     held_out = trained.rows.filter(F.col("split").isin("val", "test"))
-    return materialize(predict_frame(held_out, trained.result.state,
+    return materialize(predict_frame(held_out, trained.result.state, trained.result.embeddings,
                                      ["location_id", "city_id", "date", "split", "daily_tips", "base"]), "predictions")
 
 
@@ -127,7 +124,7 @@ def encode_id_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def save(spark: SparkSession, trained: Trained, path: str) -> None:
-    store.save_model(spark, path, trained.result.state, trained.scaler, trained.dictionaries,
+    store.save_model(spark, path, trained.result.state, trained.result.embeddings, trained.scaler, trained.dictionaries,
                      features.FEATURE_COLUMNS, trained.target_mode, trained.result.best_pass, trained.hyper,
                      history_frame(spark, trained.result))
 
@@ -135,9 +132,9 @@ def save(spark: SparkSession, trained: Trained, path: str) -> None:
 def score(spark: SparkSession, panel: DataFrame, weather_df: DataFrame, model_path: str) -> DataFrame:
     """Score a panel with a saved model alone: history starts from these rows (cold start)."""
     saved = store.load_model(spark, model_path)
-    frame = feature_frame_for(panel, weather_df)
+    frame = features.feature_frame(imputed_panel(panel, weather_df))
     rows = model_rows(frame, saved.scaler, saved.dictionaries)
-    preds = predict_frame(rows, saved.state, ["location_id", "city_id", "date", "daily_tips", "base"])
+    preds = predict_frame(rows, saved.state, saved.embeddings, ["location_id", "city_id", "date", "daily_tips", "base"])
     return preds
 
 
@@ -189,4 +186,5 @@ def write_training_outputs(spark: SparkSession, trained: Trained, preds: DataFra
     preds.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(out_dir, "daily_predictions"))
     weekly.write.mode("errorifexists").partitionBy("split").parquet(os.path.join(out_dir, "weekly_predictions"))
     history_frame(spark, trained.result).write.mode("errorifexists").parquet(os.path.join(out_dir, "loss_history"))
+    trained.imputed.write.mode("errorifexists").parquet(os.path.join(out_dir, "imputed_panel"))
     features.feature_profile(trained.frame).write.mode("errorifexists").parquet(os.path.join(out_dir, "feature_profile"))

@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.operators import features, ledger, metrics, stations, weather
+from shiftcast.operators import features, impute, ledger, metrics, stations, weather
 from shiftcast.plans import features_flow, forecaster, landed, ledger_flow, stations_flow
 from shiftcast.session import output_dir, scratch_path
 from shiftcast.sources import writers
@@ -203,8 +203,9 @@ def train_tip_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, then write the model, metrics, predictions, loss history and diagnostics of the run."""
     out = run_folder(spark, "train_tip_forecaster")
     result = forecaster.train_tip_forecaster(spark, tables_dir, out_dir=out)
-    writers.write_table(landed.enriched_imputed(spark, tables_dir), os.path.join(out, "imputed_panel"))
-    writers.write_table(features_flow.tip_rate_summary(spark, tables_dir), os.path.join(out, "tip_rate_summary"))
+    imputed = spark.read.parquet(os.path.join(out, "imputed_panel"))
+    summary = impute.tip_rate_summary(impute.tip_rate_stats(imputed), imputed)
+    writers.write_table(summary, os.path.join(out, "tip_rate_summary"))
     return result
 
 

@@ -32,10 +32,11 @@ def test_saved_model_predicts_exactly_like_the_trained_one(spark):
         np.testing.assert_array_equal(saved.state.params[k], a)
     for k, a in trained.result.state.stats.items():
         np.testing.assert_array_equal(saved.state.stats[k], a)
+    assert saved.embeddings.exceptAll(trained.result.embeddings).count() == 0
     assert saved.dictionaries.exceptAll(trained.dictionaries).count() == 0
     keep = ["location_id", "date", "split"]
-    a = predict_frame(trained.rows, trained.result.state, keep)
-    b = predict_frame(trained.rows, saved.state, keep)
+    a = predict_frame(trained.rows, trained.result.state, trained.result.embeddings, keep)
+    b = predict_frame(trained.rows, saved.state, saved.embeddings, keep)
     assert a.exceptAll(b).count() == 0 and a.count() == trained.rows.count()
 
 
@@ -46,7 +47,7 @@ def test_missing_model_folder_fails(spark):
 
 def test_model_beats_the_base_forecast_on_held_out_rows(spark):
     trained = _train(spark, "sf0.01", epochs=20)
-    preds = predict_frame(trained.rows, trained.result.state, ["split", "daily_tips", "base"]) \
+    preds = predict_frame(trained.rows, trained.result.state, trained.result.embeddings, ["split", "daily_tips", "base"]) \
         .filter(F.col("split") == "test")
     model = metrics.daily_metrics(preds, pred="pred_tips").first()
     base = metrics.daily_metrics(preds, pred="base").first()
@@ -56,32 +57,71 @@ def test_model_beats_the_base_forecast_on_held_out_rows(spark):
     assert min(losses) < losses[0]
 
 
-def test_a_pass_averages_partitions_by_their_rows(spark):
-    """One partition trains on a single row, one on 257 and one on none."""
+def _made_up_rows(spark, n):
     features = F.array(*[F.sin(F.col("id") * (i + 1)) for i in range(nw.N_FEATURES)])
-    rows = spark.range(0, 771, 1, 3).where("id between 256 and 513").select(
-        "id", F.lit("train").alias("split"), features.alias("features"), (F.col("id") % 7).alias("loc_code"),
-        (F.col("id") % 3).alias("city_code"), F.lit(10.0).alias("base"), (F.col("id") % 11).cast("double").alias("y"))
-    pdf = rows.toPandas()
-    states = []
-    for partition, part in enumerate((pdf[pdf["id"] == 256], pdf[pdf["id"] > 256])):
-        state = nw.init_state(7, 3, 5)
-        _, n = nw.train_pass(state, *train._arrays(part), nw.Hyper(), np.random.default_rng([5, 1, partition]))
-        states.append((n, state))
-    assert [n for n, _ in states] == [1, 257]
-    result = train.fit(rows, 7, 3, epochs=1, seed=5)
-    for group in train.STATE_GROUPS:
+    return spark.range(n).select(
+        F.when(F.col("id") % 5 == 0, "val").otherwise("train").alias("split"), features.alias("features"),
+        (F.col("id") % 7 - 1).alias("loc_code"), (F.col("id") % 3).alias("city_code"), F.lit(10.0).alias("base"),
+        (F.col("id") % 11).cast("double").alias("y"))
+
+
+def _whole_model(pass_no, blocks, state=None):
+    """Train one model per block that holds all embeddings in memory; their weighted averages, and each block's share."""
+    trained = []
+    for block, pdf in blocks:
+        own = state.copy() if state else nw.init_state(1, 1, 5)
+        for (kind, (_, name, _)), n in zip(train.EMBEDDINGS.items(), (6, 3)):
+            if not state:
+                own.params[name] = np.stack([train.first_embedding(kind, code, 5) for code in range(n)])
+                own.m[name], own.v[name] = np.zeros_like(own.params[name]), np.zeros_like(own.params[name])
+        used = pdf[pdf["split"] == "train"]
+        nw.train_pass(own, *train._arrays(used), nw.Hyper(), np.random.default_rng([5, pass_no, block]))
+        trained.append((len(used), pdf, own))
+    return trained
+
+
+def test_embeddings_in_a_table_equal_a_model_in_memory(spark):
+    rows = _made_up_rows(spark, 700)
+    place = F.xxhash64("split", "features", "loc_code", "city_code", "base", "y")
+    pdf = rows.withColumn("place", place).toPandas().sort_values("place")
+    state = None
+    for p in (1, 2, 3):
+        ((_, _, state),) = _whole_model(p, [(0, pdf)], state)
+    result = train.fit(rows, epochs=3, seed=5)
+    assert result.best_pass == 3 and result.state.step == state.step
+    for group in ("params", "stats", "m", "v"):
         for name, got in getattr(result.state, group).items():
-            want = sum(n * getattr(s, group)[name] for n, s in states) / 258
-            np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-12)
-    assert result.state.step == 1  # the row left over from 256 joined the batch before it
+            np.testing.assert_allclose(got, getattr(state, group)[name], rtol=1e-9, atol=1e-12)
+    table = {(r.kind, r.code): r["values"] for r in result.embeddings.collect()}
+    assert len(table) == 6 + 3
+    for (kind, code), got in table.items():
+        np.testing.assert_allclose(got, state.params[train.EMBEDDINGS[kind][1]][code], rtol=1e-9, atol=1e-12)
+    held = predict_frame(rows.withColumn("id", F.monotonically_increasing_id()), result.state, result.embeddings, ["id", "y"]).toPandas()
+    want = nw.predict(state, *train._arrays(rows.toPandas())[:4])
+    np.testing.assert_allclose(held.sort_values("id")["pred_tips"], want, rtol=1e-9)
+
+
+def test_a_pass_averages_blocks_by_their_rows(spark):
+    """Layers are weighted by training rows, and a location's embedding by its own rows in each block."""
+    rows = _made_up_rows(spark, 700)
+    placed = rows.withColumn("place", F.xxhash64("split", "features", "loc_code", "city_code", "base", "y"))
+    pdf = placed.withColumn("block", F.pmod("place", F.lit(3))).toPandas().sort_values("place")
+    trained = _whole_model(1, list(pdf.groupby("block")))
+    result = train.fit(rows, epochs=1, seed=5, rows_per_block=300)
+    for name, got in result.state.params.items():
+        want = sum(n * s.params[name] for n, _, s in trained) / sum(n for n, _, _ in trained)
+        np.testing.assert_allclose(got, want, rtol=1e-9, atol=1e-12)
+    for r in result.embeddings.collect():
+        column, name, _ = train.EMBEDDINGS[r.kind]
+        own = [((part[column] == r.code).sum(), s.params[name][r.code]) for _, part, s in trained]
+        np.testing.assert_allclose(r["values"], sum(n * e for n, e in own) / sum(n for n, _ in own), rtol=1e-9, atol=1e-12)
 
 
 def test_the_kept_pass(spark):
     """The lowest validation loss wins, earliest on ties; without validation rows the last pass is kept."""
     row = ([0.5] * nw.N_FEATURES, 0, 0, 10.0, 40.0)
     schema = "split string, features array<double>, loc_code long, city_code long, base double, y double"
-    fitted = lambda splits: train.fit(spark.createDataFrame([(s, *row) for s in splits], schema), 1, 1, epochs=3)
+    fitted = lambda splits: train.fit(spark.createDataFrame([(s, *row) for s in splits], schema), epochs=3)
     result = fitted(["train", "train", "val"])
     losses = [h["val_loss"] for h in result.history]
     assert result.best_pass == losses.index(min(losses)) + 1
