@@ -23,7 +23,11 @@ from shiftcast.plans import features_flow, forecaster, landed, ledger_flow, stat
 from shiftcast.session import output_dir, scratch_path
 from shiftcast.sources import writers
 from shiftcast.sources.ledgers import read_ledgers, stack_records
-from shiftcast.sources.weather_files import read_weather_files
+from shiftcast.sources.panel import read_panel_csv
+from shiftcast.sources.station_exports import read_station_exports
+from shiftcast.sources.stations import read_catalog_documents
+from shiftcast.sources.tables import require_columns
+from shiftcast.sources.weather_files import read_weather_files, read_weather_folder
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -153,6 +157,45 @@ def residual_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keep(summary.orderBy(F.col("mae_resid").desc_nulls_last(), "location_id"), out, "summary")
 
 
+# Files as they arrive.
+
+def ingest_station_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed daily weather from the station exports in ``folder``, with a list of the files that gave none."""
+    out = run_folder(spark, "ingest_station_exports")
+    daily, missed = read_station_exports(spark, folder)
+    writers.write_table(missed, os.path.join(out, "files_without_rows"))
+    return _keep(daily, out, "station_daily")
+
+
+def ingest_station_catalogs(spark: SparkSession, features_folder: str, index_folder: str) -> DataFrame:
+    """One typed station table from both catalogs' JSON documents, with a list of those that can't be read."""
+    out = run_folder(spark, "ingest_station_catalogs")
+    catalog, unreadable = read_catalog_documents(spark, features_folder, index_folder)
+    writers.write_table(unreadable, os.path.join(out, "unreadable_documents"))
+    return _keep(catalog, out, "station_catalog")
+
+
+def load_weather_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What each weather file in ``folder`` brought; the rows of those that load are written as one typed table."""
+    out = run_folder(spark, "load_weather_folder")
+    rows, report = read_weather_folder(spark, folder)
+    report = _keep(report, out, "report")
+    if report.where("status = 'loaded'").isEmpty():
+        raise FileNotFoundError(f"no weather file in {folder} can be loaded")
+    writers.write_table(rows, os.path.join(out, "weather"))
+    return report
+
+
+def reload_panel_csv(spark: SparkSession, panel_folder: str, cities_folder: str) -> DataFrame:
+    """The exported panel, typed again; malformed records are set aside, and the city list is checked."""
+    out = run_folder(spark, "reload_panel_csv")
+    cities = require_columns(spark.read.option("header", True).csv(cities_folder), ("city_name", "city_id"), "city list")
+    writers.write_table(cities.withColumn("city_id", F.col("city_id").cast("long")), os.path.join(out, "city_dictionary"))
+    panel, malformed = read_panel_csv(spark, panel_folder)
+    writers.write_table(malformed, os.path.join(out, "malformed_records"))
+    return _keep(panel, out, "panel")
+
+
 # Station and weather-building jobs.
 
 def geocode_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

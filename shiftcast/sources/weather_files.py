@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.functions import parse_amount, parse_iso_date, strip_ws
+from shiftcast.functions import lenient_int, parse_amount, parse_iso_date, strip_ws
 from shiftcast.operators.ordering import first_per_key
+from shiftcast.session import materialize
+from shiftcast.sources.delimited import file_names, position, read_lines, with_header
 from shiftcast.sources.tables import normalize_headers, read_table, require_columns
 
 WEATHER_MEASURES = ("temp_max", "temp_min", "temp_mean", "precip_mm")
@@ -49,4 +51,28 @@ def read_weather_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weather
 
 
-__all__ = ["WEATHER_MEASURES", "raw_weather_rows", "typed_weather", "read_weather_files"]
+def read_weather_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of all files ``weather_<city>.csv`` in ``folder``, and a report with a row per file.
+
+    The city comes from the file name, the columns from each file's first line, in any order. Files that are not valid
+    UTF-8 (status 'unreadable') or have no date column ('no date') give no rows and don't keep the others from loading.
+    Rows have ``file_name``, ``city``, ``date`` (null if invalid), ``city_id`` and the measures.
+    """
+    pattern = "weather_*.csv"
+    lines = read_lines(spark, folder, pattern)
+    broken = lines.groupBy("file_name").agg(F.bool_or(~F.is_valid_utf8("line")).alias("broken")).where("broken")
+    data = with_header(lines.join(broken, "file_name", "left_anti"), F.trim("line") != "")
+    of = lambda name: F.get("values", position("names", lambda n: F.lower(F.trim(n)) == name))
+    city = F.regexp_extract("file_name", r"(?s)^weather_(.*)\.csv$", 1).alias("city")
+    rows = materialize(data.where(position("names", lambda n: F.lower(F.trim(n)) == "date").isNotNull()).select(
+        "file_name", city, parse_iso_date(of("date")).alias("date"), lenient_int(of("city_id")).alias("city_id"),
+        *(parse_amount(of(m)).alias(m) for m in WEATHER_MEASURES)), "weather-folder")
+    brought = rows.groupBy("file_name").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("date").alias("n_dates"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count_if(F.col("city_id").isNull()).alias("n_no_city_id"), F.count("temp_mean").alias("n_temp_mean"))
+    report = file_names(spark, folder, pattern).join(brought, "file_name", "left").join(broken, "file_name", "left")
+    status = F.when(F.col("n_rows").isNotNull(), "loaded").when(F.col("broken"), "unreadable").otherwise("no date")
+    return rows, report.select("file_name", city, status.alias("status"), *brought.columns[1:])
+
+
+__all__ = ["WEATHER_MEASURES", "raw_weather_rows", "typed_weather", "read_weather_files", "read_weather_folder"]

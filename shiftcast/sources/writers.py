@@ -11,9 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftcast.functions import city_slug
-
-# Text written for a missing amount in the panel export.
-PANEL_MISSING_TEXT = "Missing Data"
+from shiftcast.sources.panel import PANEL_AMOUNTS, PANEL_CSV_FORMAT, PANEL_MISSING_TEXT
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
@@ -30,8 +28,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
 
 def write_panel_export(panel: DataFrame, path: str) -> None:
     """The dense panel as CSV, missing amounts written as the panel's missing-value text."""
-    amounts = {c: F.coalesce(F.col(c).cast("string"), F.lit(PANEL_MISSING_TEXT)) for c in ("daily_sales", "daily_tips")}
-    panel.withColumns(amounts).write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    amounts = {c: F.coalesce(F.col(c).cast("string"), F.lit(PANEL_MISSING_TEXT)) for c in PANEL_AMOUNTS}
+    panel.withColumns(amounts).write.mode("errorifexists").options(**PANEL_CSV_FORMAT).csv(path)
 
 
 def write_city_weather(weather_df: DataFrame, path: str, city_col: str = "city") -> None:
