@@ -132,3 +132,18 @@ def global_exact_median(df: DataFrame, value_col: str, accuracy: int = 100_000)
             elif less < end:
                 inside, end = inside.filter(v < pivot), less
         rows = end - below
+
+
+def with_running_totals(df: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
+    """Replace ``amounts`` by their sums over the rows of the same keys up to this one, in the order of ``order``.
+
+    ``order`` is unique within the keys. Rows are sorted by range and summed within their task, and the totals of the
+    tasks before are added, so a key with most of the rows needs no single task. The sorted rows are written once.
+    """
+    placed = materialize(df.orderBy(*keys, order).withColumn("_task", F.spark_partition_id()), "sorted-rows")
+    inside = Window.partitionBy("_task", *keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    totals = placed.groupBy("_task", *keys).agg(*(F.sum(a).alias(f"_{a}") for a in amounts))
+    before = totals.select("_task", *keys, *(F.coalesce(F.sum(f"_{a}").over(earlier), F.lit(0)).alias(f"_{a}") for a in amounts))
+    return (placed.withColumns({a: F.sum(a).over(inside) for a in amounts}).join(before, ["_task", *keys])
+            .withColumns({a: F.col(a) + F.col(f"_{a}") for a in amounts}).select(df.columns))

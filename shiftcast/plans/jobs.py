@@ -18,8 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.operators import features, impute, ledger, metrics, stations, weather
-from shiftcast.plans import features_flow, forecaster, landed, ledger_flow, stations_flow
+from shiftcast.operators import features, impute, ledger, metrics, reconcile, stations, weather
+from shiftcast.plans import features_flow, forecaster, landed, ledger_flow, outlook, stations_flow
 from shiftcast.session import output_dir, scratch_path
 from shiftcast.sources import writers
 from shiftcast.sources.ledgers import read_ledgers, stack_records
@@ -84,6 +84,14 @@ def extend_saved_city_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return codes
 
 
+def reconcile_landed_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Differences between the landed panel and a fresh extract per location, with the location-days that differ."""
+    out = run_folder(spark, "reconcile_landed_panel")
+    pairs = _keep(reconcile.matched_days(landed.panel(spark, tables_dir), ledger_flow.ledger_panel_doubles(spark, tables_dir)), out, "pairs")
+    writers.write_table(reconcile.changed_days(pairs), os.path.join(out, "changed_days"))
+    return _keep(reconcile.changes_per_location(pairs), out, "report")
+
+
 # Landed-panel and weather jobs.
 
 def enrich_panel_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,11 +214,12 @@ def geocode_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _station_outputs(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the city-to-station map, the per-city weather folders and the ordered station report."""
-    selection = _keep(stations_flow.select_city_stations(spark, tables_dir), out, "city_stations")
+    cities, walk = stations_flow.city_walk(spark, tables_dir)
+    selection = _keep(stations.select_city_stations(cities, walk), out, "city_stations")
     city_w = _keep(stations.city_weather(selection, stations_flow.canonical_station_daily(spark, tables_dir)),
                    out, "city_weather")
     writers.write_city_weather(city_w, os.path.join(out, "city_weather_files"))
-    report = stations.station_report(stations_flow.geocode_cities(spark, tables_dir), selection, city_w)
+    report = stations.station_report(cities, selection, city_w)
     ordered = report.orderBy(F.col("ok").asc(), F.col("n_days").desc(), "city_id")
     return selection, city_w, _keep(ordered, out, "station_report")
 
@@ -240,6 +249,12 @@ def ledger_panel_with_station_weather(spark: SparkSession, tables_dir: str) -> D
                                "temperature", "rain_flag", "storm_flag"), out, "panel_with_weather")
 
 
+def forecast_coming_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily tips of the four weeks after the issue date, written as a table."""
+    out = run_folder(spark, "forecast_coming_weeks")
+    return _keep(outlook.forecast_coming_weeks(spark, tables_dir), out, "forecast")
+
+
 # Forecaster jobs.
 
 def train_tip_forecaster(spark: SparkSession, tables_dir: str) -> DataFrame:

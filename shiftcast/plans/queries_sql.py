@@ -579,6 +579,28 @@ SELECT s.city_name AS city, s.city_id, s.station_id, s.station_name, s.dist_km,
   CASE WHEN s.station_id IS NULL THEN 'no candidates' WHEN coalesce(d.n, 0) = 0 THEN 'no valid frames' END AS error
 FROM selection s LEFT JOIN days d USING (city_id)"""
 
+STATION_SWITCH_IMPACT = _with(_SCORED_CTE, _SELECTED_CTE) + f""", next AS (
+  SELECT city_id, arg_min(c.station_id, row(c.t, c.s, c.rank)) AS runner_up_id
+  FROM cands c JOIN (SELECT city_id, station_id AS own FROM selection) USING (city_id) WHERE c.station_id <> own GROUP BY city_id),
+days AS (UNPIVOT (FROM ({CANONICAL_STATION_DAILY})) ON temp_max, temp_min, temp_mean, precip_mm INTO NAME measure VALUE v),
+apart AS (SELECT a.station_id, b.station_id AS runner_up_id, a.measure, a.v - b.v AS diff FROM days a JOIN days b USING (date, measure))
+SELECT s.city_id, s.city_name, m.measure, s.station_id, n.runner_up_id, count(diff) AS n_days, avg(diff) AS mean_diff,
+  avg(abs(diff)) AS mean_abs_diff, max(abs(diff)) AS max_abs_diff
+FROM selection s CROSS JOIN (VALUES ('temp_max'), ('temp_min'), ('temp_mean'), ('precip_mm')) m(measure) LEFT JOIN next n USING (city_id)
+LEFT JOIN apart a ON a.station_id = s.station_id AND a.runner_up_id = n.runner_up_id AND a.measure = m.measure
+WHERE s.station_id IS NOT NULL GROUP BY ALL"""
+
+RECONCILE_LANDED_PANEL = f"""WITH pairs AS (
+  SELECT location_id, l.date AS old, f.date AS new, l.daily_sales AS s0, CAST(f.daily_sales AS DOUBLE) AS s1, l.daily_tips AS t0,
+         CAST(f.daily_tips AS DOUBLE) AS t1
+  FROM ({READ_PANEL_EXPORT}) l FULL JOIN ({EXTRACT_DAILY_PANEL}) f USING (location_id, date))
+SELECT location_id, count(*) FILTER (new IS NULL) AS n_landed_only, count(*) FILTER (old IS NULL) AS n_fresh_only,
+  count(*) FILTER (old = new) AS n_both,
+  count(*) FILTER (old = new AND ((s0 IS NULL) <> (s1 IS NULL) OR abs(s1 - s0) > 0.005)) AS n_sales_changed,
+  count(*) FILTER (old = new AND ((t0 IS NULL) <> (t1 IS NULL) OR abs(t1 - t0) > 0.005)) AS n_tips_changed,
+  coalesce(sum(s1 - s0) FILTER (old = new), 0) AS sales_change, coalesce(sum(t1 - t0) FILTER (old = new), 0) AS tips_change
+FROM pairs GROUP BY location_id"""
+
 _QUERIES = {
     "read_panel_export": READ_PANEL_EXPORT,
     "coerce_amount_text": COERCE_AMOUNT_TEXT,
@@ -642,6 +664,8 @@ _QUERIES = {
     "select_city_stations": SELECT_CITY_STATIONS,
     "build_city_weather": BUILD_CITY_WEATHER,
     "station_report": STATION_REPORT,
+    "station_switch_impact": STATION_SWITCH_IMPACT,
+    "reconcile_landed_panel": RECONCILE_LANDED_PANEL,
 }
 
 

@@ -73,6 +73,8 @@ CASES = {
     "select_city_stations": (stations_flow.select_city_stations, ["city_id"]),
     "build_city_weather": (jobs.build_city_weather, ["city_id", "date"]),
     "station_report": (jobs.station_report, ["city_id"]),
+    "station_switch_impact": (stations_flow.station_switch_impact, ["city_id", "measure"]),
+    "reconcile_landed_panel": (jobs.reconcile_landed_panel, ["location_id"]),
 }
 
 SCALES = [s for s in os.environ.get("SHIFTCAST_TEST_SCALES", "sf0.01,odd").split(",") if s]
