@@ -6,6 +6,7 @@ hash comes from array operations on the bytes, without a Python object per word.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,11 +16,14 @@ import pyarrow.compute as pc
 
 CHUNK_BYTES = 4 << 20
 _HASH_BLOCK = 1 << 17
+_LONG_SPAN = 256
 _BASE = 0x9E3779B97F4A7C15
 
 IN_WORD = np.ones(256, bool)
 IN_WORD[[0x20, *range(0x09, 0x0E)]] = False
 _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[ord("A"):ord("Z") + 1] += 32
 _VALUES_FOLDED = _VALUES.copy()
 _VALUES_FOLDED[ord("A"):ord("Z") + 1] = _VALUES[ord("a"):ord("z") + 1]
 
@@ -88,7 +92,8 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, in order of start; ``fold_case`` equates A-Z with a-z.
 
-    Prefix sums of a polynomial hash give every span in two lookups. Blocks keep the arrays small.
+    Prefix sums of a polynomial hash give every span in two lookups. Blocks keep the arrays small. That hash clashes for
+    long spans that alternate in certain regular ways, so spans of ``_LONG_SPAN`` bytes or more get a standard digest.
     """
     out = np.empty(len(starts), np.uint64)
     values = _VALUES_FOLDED if fold_case else _VALUES
@@ -103,11 +108,19 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         s = starts[lo:hi] - at
         out[lo:hi] = (sums[ends[lo:hi] - at] - sums[s]) * down[s]
         lo = hi
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts >= _LONG_SPAN).tolist():
+        span = data[starts[i]:ends[i]]
+        span = _FOLDED[span] if fold_case else np.ascontiguousarray(span)
+        out[i] = int.from_bytes(hashlib.blake2b(span, digest_size=8).digest(), "little")
+    return out
 
 
 def window_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the ``width`` bytes from every position that has so many; equal to ``span_hashes`` of them."""
+    """A 64-bit hash of the ``width`` bytes from every position that has so many; equal to ``span_hashes`` of them.
+
+    ``width`` is less than ``_LONG_SPAN``.
+    """
     out = np.empty(max(len(data) - width + 1, 0), np.uint64)
     up, down = _power_tables(_HASH_BLOCK + width + 1)
     for lo in range(0, len(out), _HASH_BLOCK):

@@ -87,3 +87,10 @@ def test_linked_sets_share_as_much_of_their_sketches_as_the_filter_assumes():
 
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_regular_words_are_told_apart(spark):
+    """Two letters in Thue-Morse order, on which sums of powers cancel out."""
+    words = ["".join(pair[i.bit_count() % 2] for i in range(1_024)) for pair in ("ab", "ba", "AB")]
+    got = jaccard_components(spark.createDataFrame(list(enumerate(words)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 1, 2: 0}
