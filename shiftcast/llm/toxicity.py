@@ -1,7 +1,7 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
 The network reads windows of words. A word enters as its own vector, if the training texts hold it often enough, and
-as vectors of its first and last characters. Training runs in numpy on a bounded sample of labelled texts; scoring
+as vectors of its first and last characters. Words of more than ten bytes enter in several pieces, so every byte counts. Training runs in numpy on a bounded sample of labelled texts; scoring
 reads every overlapping window of every text, and a text is as toxic as its worst window.
 """
 
@@ -25,14 +25,15 @@ TOXIC_SCORE = 0.7
 MIN_TEXTS = 3
 _WORD_DIM, _CHAR_DIM, _HIDDEN = 16, 8, 8
 _CHAR_ROWS = 4_096
+_PIECE_BYTES = 10
 _SCORED_AT_ONCE = 4_096
 
 
 @dataclass
 class Words:
-    """Rows of the word and character tables for every word of some texts; ``first`` cuts them by text."""
+    """Rows of the word and character tables for every word, or piece of a long one; ``first`` cuts them by text."""
 
-    rows: np.ndarray  # words x 3: the word, its first and its last characters
+    rows: np.ndarray  # pieces x 3: the word, the piece's first and its last characters
     first: np.ndarray
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -48,19 +49,29 @@ class Words:
         return np.minimum(at, len(self.rows) - 1), at < self.first[owner + 1][:, None]
 
 
+def _pieces(starts: np.ndarray, ends: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut words into pieces of ``_PIECE_BYTES`` at most: each piece's word, start and end, and each text's first piece."""
+    count = np.maximum(1, -(-(ends - starts) // _PIECE_BYTES))
+    before = np.r_[0, np.cumsum(count)]
+    word = np.repeat(np.arange(len(starts)), count)
+    start = starts[word] + _PIECE_BYTES * (np.arange(len(word)) - before[word])
+    return word, start, np.minimum(start + _PIECE_BYTES, ends[word]), before[first]
+
+
 def read_words(t: Texts, vocabulary: np.ndarray) -> Words:
     starts, ends, first = word_bounds(t)
     h = span_hashes(t.data, starts, ends, fold_case=True)
     word = np.minimum(np.searchsorted(vocabulary, h), max(len(vocabulary) - 1, 0))
     word = np.where(vocabulary[word] == h, word + 1, 0) if len(vocabulary) else np.zeros(len(h), int)
+    of, starts, ends, first = _pieces(starts, ends, first)
     folded = t.data | ((t.data >= 65) & (t.data <= 90)).astype(np.uint8) << 5
     last = np.maximum(ends - 1, starts)
     head, tail = np.zeros(len(starts), np.uint64), np.full(len(starts), 1, np.uint64)
-    for k in range(5):
+    for k in range(_PIECE_BYTES // 2):
         head = (head << np.uint64(8)) | folded[np.minimum(starts + k, last)]
         tail = (tail << np.uint64(8)) | folded[np.maximum(last - k, starts)]
     chars = [(mix(x) % np.uint64(_CHAR_ROWS)).astype(np.int64) for x in (head, tail)]
-    return Words(np.stack([word, *chars], axis=1), first)
+    return Words(np.stack([word[of], *chars], axis=1), first)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -153,14 +164,14 @@ class Network:
         return self._pool(h, inside)[2]
 
     def score_windows(self, words: Words, starts: np.ndarray, owner: np.ndarray) -> np.ndarray:
-        """Toxicity of each window. Every word is projected once, however many windows share it."""
+        """Toxicity of each window. Words are projected once for all windows that are scored together."""
         w, out = self.weights, np.empty(len(starts), np.float32)
-        x = self.vectors(words.rows)
-        ways = {way: x @ w[f"in_{way}"] + w[f"gate_{way}"] for way in ("ahead", "back")}
         for lo in range(0, len(starts), _SCORED_AT_ONCE):
             part = slice(lo, lo + _SCORED_AT_ONCE)
             at, inside = words.spread(starts[part], owner[part])
-            h = np.concatenate([self._run(px[at], inside, way) for way, px in ways.items()], axis=2)
+            begin = starts[lo]
+            x = self.vectors(words.rows[begin:at.max() + 1])
+            h = np.concatenate([self._run((x @ w[f"in_{way}"] + w[f"gate_{way}"])[at - begin], inside, way) for way in ("ahead", "back")], axis=2)
             out[part] = self._pool(h, inside)[2]
         return out
 

@@ -41,6 +41,18 @@ def test_windows_cover_every_word():
         assert sorted(set(at[inside].tolist())) == list(range(n + 2))
 
 
+def test_every_byte_of_a_word_counts():
+    def read(text: str) -> list:
+        return read_words(next(texts(pa.record_batch([pa.array([text])], ["text"]))), np.empty(0, np.uint64)).rows.tolist()
+
+    for n in (1, 9, 10, 11, 25, 60):
+        word = "a" * n
+        inputs = {str(read(word[:i] + "z" + word[i + 1:])) for i in range(n)}
+        assert len(inputs) == n and str(read(word)) not in inputs
+        assert len(read(word)) == -(-n // 10)
+    assert read("alpha" + "x" * 50 + "omega") != read("alpha" + "vile" * 20 + "omega")
+
+
 def test_held_out_accuracy(spark):
     rng = random.Random(1)
     bad = ["grobnik", "Vlatzer", "smurgle", "plonkif"]
@@ -56,3 +68,4 @@ def test_held_out_accuracy(spark):
     got = {r.doc_id: r.toxicity for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string, toxicity string"), net).collect()}
     assert len(got) == 403 and got[1000] == got[1001] == 0 and all(0 <= s <= 1 for s in got.values())
     assert sum((got[i] >= 0.7) == (i % 4 == 0) for i in range(400)) >= 380
+    assert score_documents(spark.createDataFrame([], "doc_id long, text string"), net).collect() == []
