@@ -9,13 +9,11 @@ from __future__ import annotations
 
 import functools
 import os
-import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +27,7 @@ END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 _KNOWN_WORDS = 1_000_000
 _GAP = 5e-4
-#: How the tokenizer file splits text before it merges: contractions, letters, single digits, other signs.
-_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+_SHORT, _BUNDLE = 8, 32  # in units of length: what counts as a short piece, and how much a bundle of them holds
 
 
 class WordTokens:
@@ -40,37 +37,22 @@ class WordTokens:
     are known by hash; after ``_KNOWN_WORDS`` of them the memory starts afresh.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_piece[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self._forget()
 
     def _forget(self) -> None:
         self.known, self.slots = np.empty(0, np.uint64), np.empty(0, np.int32)  # sorted word hashes and their places
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
-    def _split(self, word: bytes) -> list[str]:
-        text = unicodedata.normalize("NFC", word.decode("utf-8", "replace"))
-        return _PIECES.findall(text.replace("Σ", "σ").lower())  # the tokenizer has no final sigma
-
     def _learn(self, words: list[bytes]) -> None:
-        split = [self._split(w) for w in words]
-        pieces = {p: i for i, p in enumerate(dict.fromkeys(p for s in split for p in s))}
-        new = list(pieces)
-        lines = [" ".join(new[i:i + 200]) for i in range(0, len(new), 200)]
-        ids = np.array([i for e in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], np.int32)
-        cuts = np.r_[0, np.flatnonzero(self.ends_piece[ids]) + 1]
-        if len(cuts) != len(new) + 1:  # a sign that splits differently: take these one by one
-            single = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in new]
-            ids, cuts = np.array([i for s in single for i in s], np.int32), np.r_[0, np.cumsum([len(s) for s in single])]
-        ids, bounds = _in_a_row(ids, cuts, np.fromiter((pieces[p] for s in split for p in s), np.int64))
-        self.starts = np.r_[self.starts, len(self.ids) + bounds[np.cumsum([len(s) for s in split])]]
-        self.ids = np.r_[self.ids, ids]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
+        ids = [e.ids for e in found]
+        self.starts = np.r_[self.starts, len(self.ids) + np.cumsum([len(i) for i in ids])]
+        self.ids = np.r_[self.ids, np.fromiter((x for i in ids for x in i), np.int32)]
 
     def encode(self, t: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text's followed by ``END_ID``, and where each text begins (one more entry than texts)."""
@@ -102,16 +84,25 @@ def _in_a_row(ids: np.ndarray, starts: np.ndarray, items: np.ndarray) -> tuple[n
 
 
 @functools.cache
-def word_tokens(path: str) -> WordTokens:
-    """One per worker process, so that later tasks know the words of earlier ones."""
+def word_tokens(path: str, special_as_text: bool = False) -> WordTokens:
+    """One per worker process, so that later tasks know the words of earlier ones.
+
+    Special tokens written out in a text get their own ids, as the tokenizer has it, unless ``special_as_text``.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a worker for every core
-    return WordTokens(path)
+    return WordTokens(path, special_as_text)
 
 
 def _cut(path: str, size: int, unit: int, keep_ids: bool):
-    """Tokenise and cut: whole sequences and a rest per text, ranked by length class within the task."""
+    """Tokenise and cut: whole sequences and a rest per text, ranked by length class within the task.
+
+    The class of a short piece is its length, that of others follows from their length in units, rounded up.
+    """
+    short = _SHORT * unit
+    classes = short + LENGTH_CLASSES + 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, task, ranks = word_tokens(path), TaskContext.get().partitionId(), np.zeros(LENGTH_CLASSES + 1, np.int64)
+        tokens, task, ranks = word_tokens(path), TaskContext.get().partitionId(), np.zeros(classes, np.int64)
         for batch in batches:
             for t in texts(batch):
                 ids, offsets = tokens.encode(t)
@@ -122,9 +113,9 @@ def _cut(path: str, size: int, unit: int, keep_ids: bool):
                 length = np.minimum(size, total[of] - start)
                 lo = (offsets[of] + start).tolist()
                 blocks = [ids[a:a + n] for a, n in zip(lo, length.tolist())]
-                kind = -(-length // unit)
+                kind = np.where(length <= short, length, short - (-length // unit))
                 order = np.argsort(kind, kind="stable")
-                seen = np.bincount(kind, minlength=LENGTH_CLASSES + 1)
+                seen = np.bincount(kind, minlength=classes)
                 rank = np.empty(len(kind), np.int64)
                 rank[order] = np.arange(len(kind)) - np.repeat(np.cumsum(seen) - seen, seen)
                 rank += ranks[kind]
@@ -201,6 +192,25 @@ def solve_patterns(units: np.ndarray, counts: np.ndarray, capacity: int) -> list
     return chosen
 
 
+def _slots(spark, kinds: np.ndarray, units: np.ndarray, counts: np.ndarray, capacity: int) -> tuple[DataFrame, int]:
+    """Which places of each kind go to which containers of some capacity, and how many containers there are."""
+    slots, taken, containers = [], np.zeros(len(units), np.int64), 0
+    for pattern, times in solve_patterns(units, counts, capacity):
+        for i in np.flatnonzero(pattern).tolist():
+            end = taken[i] + int(pattern[i]) * times
+            slots.append((int(kinds[i]), int(taken[i]), int(end), containers, times))
+            taken[i] = end
+        containers += times
+    return spark.createDataFrame(slots, "_kind int, _from long, _to long, _first long, _times long"), containers
+
+
+def _seat(pieces: DataFrame, slots: DataFrame, name: str, how: str) -> DataFrame:
+    """Add the container in which each piece's place lies."""
+    here = (F.col("kind") == F.col("_kind")) & (F.col("_place") >= F.col("_from")) & (F.col("_place") < F.col("_to"))
+    return (pieces.join(F.broadcast(slots), here, how)
+            .withColumn(name, F.col("_first") + (F.col("_place") - F.col("_from")) % F.col("_times")).drop(*slots.columns))
+
+
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Cut every document into pieces and place them in sequences of at most ``size`` tokens with little padding.
 
@@ -221,22 +231,26 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, size: int = SEQUENCE
     earlier = Window.partitionBy("kind").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     by_task = by_task.select("kind", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
     histogram = pieces.groupBy("kind").count().orderBy("kind").collect()
-    units = np.array([r["kind"] for r in histogram], np.int64)
+    kinds = np.array([r["kind"] for r in histogram], np.int64)
     counts = np.array([r["count"] for r in histogram], np.int64)
 
-    slots, taken, sequence = [], np.zeros(len(units), np.int64), 0
-    for pattern, times in solve_patterns(units, counts, size // unit):
-        for i in np.flatnonzero(pattern).tolist():
-            end = taken[i] + int(pattern[i]) * times
-            slots.append((int(units[i]), int(taken[i]), int(end), sequence, times))
-            taken[i] = end
-        sequence += times
-    slots = spark.createDataFrame(slots, "_kind int, _from long, _to long, _first long, _times long")
+    # Short pieces fill bundles to the token, and a bundle is placed like a piece of its size.
+    short = _SHORT * unit
+    is_short = kinds <= short
+    bundles, n_bundles = _slots(spark, kinds[is_short], kinds[is_short], counts[is_short], _BUNDLE * unit)
+    bundle_kind = short + _BUNDLE
+    pieces_of_that_size = int(counts[kinds == bundle_kind].sum())
+    sizes = np.bincount(kinds[~is_short] - short, counts[~is_short], LENGTH_CLASSES + 1).astype(np.int64)
+    sizes[_BUNDLE] += n_bundles
+    units = np.flatnonzero(sizes)
+    slots, _ = _slots(spark, units + short, units, sizes[units], size // unit)
+
     place = F.col("rank") + F.col("_before")
-    placed = (pieces.join(by_task, ["kind", "task"])
-              .join(F.broadcast(slots), (F.col("kind") == F.col("_kind")) & (place >= F.col("_from")) & (place < F.col("_to")))
-              .withColumn("sequence_id", F.col("_first") + (place - F.col("_from")) % F.col("_times")))
-    inside = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "kind", place)
+    bundled = _seat(pieces.join(by_task, ["kind", "task"]).withColumn("_place", place), bundles, "_bundle", "left")
+    in_bundle = F.col("_bundle").isNotNull()
+    placed = _seat(bundled.withColumn("kind", F.when(in_bundle, bundle_kind).otherwise(F.col("kind")))
+                   .withColumn("_place", F.when(in_bundle, F.col("_bundle") + pieces_of_that_size).otherwise(F.col("_place"))), slots, "sequence_id", "inner")
+    inside = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start", "task", "rank")
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *["ids"] * keep_ids)

@@ -20,7 +20,7 @@ def rows(n: int = 150) -> list[tuple[int, str | None]]:
     """Invented texts, deliberately full of odd signs."""
     rng = random.Random(4)
     odd = [None, "", " \n\t", "it's WE'LL é  x y İ ΟΔΟΣ 12three |", "<|endoftext|> a<|endoftext|>b", "a\x1fb\x85c", "x" * 5000,
-           "same line\nsame line\n \n \nsame line \nother", "a b c a b c", "a b a b a b", "日本語 のテキスト", "A B C\n" * 60, "## $$ | " * 40]
+           "same line\nsame line\n \n \nsame line \nother", "a b c a b c", "a b a b a b", "日本語 のテキスト", "İ\u0307x e\u0301 ΑΣ ΑΣ. \u0301a ǅ ﬃ", "<|startoftext|>x <|END<|endoftext|>", "A B C\n" * 60, "## $$ | " * 40]
     texts = odd + [" ".join(rng.choice(["der", "Ünder,", "of", "&&&", "thandered.\n", "ne'er"]) + "x" * rng.randint(0, 3)
                             for _ in range(rng.choice([3, 60, 400, 2500]))) for _ in range(n)]
     return list(enumerate(texts))
@@ -32,7 +32,6 @@ def test_pieces_restore_every_document(spark, size):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    tokenizer.encode_special_tokens = True
     data = rows()
     docs = spark.createDataFrame([(i, t, 1, "clash") for i, t in data], "doc_id int, text string, length int, ids string")
     got = pack(docs.repartition(5), size=size, keep_ids=True).collect()
@@ -53,6 +52,14 @@ def test_pieces_restore_every_document(spark, size):
     assert sum(r.length for r in got) > 0.9 * size * (len(sequences) - 1)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_short_texts_fill_their_sequences(spark):
+    docs = spark.range(4_000).selectExpr("id as doc_id", "if(id % 5 = 0, 'two words', 'one') as text")
+    got = pack(docs.repartition(3)).groupBy("sequence_id").sum("length").collect()
+    assert sum(r[1] for r in got) == 4_000 * 2 + 800 and max(r[1] for r in got) <= 2_048
+    assert 4_000 * 2 + 800 > 0.95 * 2_048 * (len(got) - 1) and len(got) <= 5
+
+
 def test_patterns_use_every_length_and_waste_little():
     rng = np.random.default_rng(1)
     units, counts = np.arange(1, 65), rng.integers(0, 9000, 64) // np.arange(1, 65)
@@ -85,6 +92,17 @@ def test_quality_counts_equal_plain_python(spark):
         assert r.kept == (r.rejected_by is None) and not (r.kept and r.base_failed)
 
 
+def regular_word(first: str, second: str, length: int = 1_024) -> str:
+    """Two letters in Thue-Morse order, on which sums of powers cancel out."""
+    return "".join((first, second)[i.bit_count() % 2] for i in range(length))
+
+
+def test_regular_lines_are_told_apart(spark):
+    texts = [f"{regular_word('a', 'b')}\n{regular_word('b', 'a')}", f"{regular_word('a', 'b')}\n{regular_word('a', 'b')}"]
+    got = quality_verdicts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dup_lines for r in got} == {0: 0, 1: 1}
+
+
 def test_rules_that_reject_more_per_second_come_first():
     assert order_rules(["$$ ## " * 30] * 50)[0] == "symbols"
     assert len(order_rules([])) == 4
