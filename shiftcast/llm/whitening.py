@@ -10,6 +10,7 @@ from functools import reduce
 from math import ceil
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -40,7 +41,7 @@ def centred_blocks(rows: DataFrame, n: int, sums: list[int]) -> BlockMatrix:
     centred = rows.select(F.col("row").alias("index"), array_to_vector(
         F.zip_with("x", mean, lambda x, m: x.cast("double") - m)).alias("vector"))
     return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), numCols=len(sums)).toBlockMatrix(
-        max(1, _BLOCK_VALUES // len(sums)), len(sums))
+        max(1, _BLOCK_VALUES // len(sums)), len(sums)).persist(StorageLevel.DISK_ONLY)
 
 
 def covariance(centred: BlockMatrix, n: int) -> np.ndarray:
