@@ -77,7 +77,7 @@ def materialize(df, label: str):
     """
     path = scratch_path(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def output_dir(spark: SparkSession) -> str | None:
