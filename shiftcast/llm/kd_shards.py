@@ -2,6 +2,9 @@
 
 Each split halves a node's share of the shards at the weighted median of the widest dimension. Medians come from
 histograms that Spark sums, so the tree costs a few thousand counts on the Spark driver at any table size.
+
+The tree's points are texts, not documents: all copies of a text are one point with their total weight, so they share a
+shard. Only a group of copies that would upset the balance is cut into several points.
 """
 
 from __future__ import annotations
@@ -17,25 +20,48 @@ ROW_BYTES = 8
 _BINS = 2048
 _CLOSE = 0.0005
 _LOW_BITS = 43
+#: Copies stay together up to this part of a shard, or up to the size of the largest document, which can't be cut either.
+GROUP_SHARE = 1 / 32
+#: Points with more than one in so many documents are joined by broadcast; there are at most as many.
+_COMMON = 10_000
+_POINT = ["name", "text_crc32", "text_size", "piece"]
 DIMENSIONS = ("by_length", "by_source", "by_language")
 
 
 def _dimension(value: Column) -> Column:
-    """A 20-bit value, then bits of the text's hash and of the id: equal texts are neighbours, and no key is heavy."""
-    low = F.shiftleft(F.pmod("text_crc32", F.lit(1 << 22)), 21) + F.pmod(F.xxhash64("doc_id"), F.lit(1 << 21))
+    """A 20-bit value, then bits of the text's hash and of the piece, so that no key is heavy."""
+    low = F.shiftleft(F.pmod("text_crc32", F.lit(1 << 22)), 21) + F.pmod(F.xxhash64("name", "piece"), F.lit(1 << 21))
     return F.shiftleft(value.cast("long"), _LOW_BITS) + low
 
 
-def points(docs: DataFrame) -> DataFrame:
-    """One narrow row per document: size, checksum and its place in each dimension."""
+def measured(docs: DataFrame) -> DataFrame:
+    """One narrow row per document: its size, and what names its text."""
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    text_hash = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20))
-    base = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "lang",
-                       (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return base.select(
-        "doc_id", "size", "text_crc32",
-        _dimension(F.least(F.log2(F.col("size")) * (1 << 14), F.lit((1 << 20) - 1))).alias("by_length"),
-        _dimension(text_hash("source")).alias("by_source"), _dimension(text_hash("lang")).alias("by_language"))
+    size = (F.octet_length(text) + ROW_BYTES).cast("long")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", "lang", size.alias("text_size"),
+                       F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("name"))
+
+
+def with_pieces(rows: DataFrame, largest_group: float) -> DataFrame:
+    """Add ``piece``: 0, or one of several numbers where the copies of a text have more than ``largest_group`` bytes.
+
+    There are few such groups, at most the bytes of all documents divided by ``largest_group``.
+    """
+    text = _POINT[:-1]
+    heavy = rows.groupBy(text).agg(F.sum("text_size").alias("bytes")).where(F.col("bytes") > largest_group)
+    heavy = heavy.select(*text, F.ceil(F.col("bytes") / largest_group).alias("pieces"))
+    piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("pieces", F.lit(1)))
+    return rows.join(F.broadcast(heavy), text, "left").withColumn("piece", piece).drop("pieces")
+
+
+def points(rows: DataFrame) -> DataFrame:
+    """One row per text, or piece of a heavy group: its weight and its place in each dimension."""
+    hashed = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20))
+    texts = rows.groupBy(_POINT).agg(F.sum("text_size").alias("size"), F.count("*").alias("copies"), F.min("source").alias("source"),
+                                     F.min("lang").alias("lang"))
+    length = F.least(F.log2(F.col("text_size")) * (1 << 14), F.lit((1 << 20) - 1))
+    return texts.select(*_POINT, "size", "copies", _dimension(length).alias("by_length"),
+                        _dimension(hashed("source")).alias("by_source"), _dimension(hashed("lang")).alias("by_language"))
 
 
 def split_tree(rows: DataFrame, shards: int) -> DataFrame:
@@ -98,11 +124,21 @@ def _find_medians(at: DataFrame, cuts: dict[int, dict]) -> None:
 def kd_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Give every document a shard from 0 to ``shards`` - 1 so that their bytes are nearly equal.
 
-    A document counts its UTF-8 bytes and ``ROW_BYTES`` more; null texts count as empty. Documents alike in length,
-    source and language, and equal texts, mostly share a shard. ``docs`` has ``doc_id``, ``text``, ``source`` and
-    ``lang``. Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot``, which counts from 0 within a shard.
+    A document counts its UTF-8 bytes and ``ROW_BYTES`` more; null texts count as empty. Equal texts share a shard unless
+    they have more bytes together than ``GROUP_SHARE`` of a shard and than the largest document. Documents alike in length,
+    source and language mostly share one too. ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``. Rows that repeat a
+    doc_id are dealt like others, each with its own slot. Returns ``doc_id``, ``size``, ``text_crc32``, ``shard`` and
+    ``slot``, which counts from 0 within a shard.
     """
-    rows = materialize(points(docs), "shard-points")
-    dealt = split_tree(rows, shards).withColumn("place", F.xxhash64("doc_id"))
-    return with_sum_before(dealt, "shard", "place", "doc_id", F.lit(1), rows.count(), "slot").select(
+    rows = materialize(measured(docs), "shard-documents")
+    total = rows.agg(F.count("*").alias("rows"), F.sum("text_size").alias("bytes"), F.max("text_size").alias("largest")).first()
+    rows = with_pieces(rows, max((total["bytes"] or 0) / shards * GROUP_SHARE, total["largest"] or 1))
+    placed = split_tree(materialize(points(rows), "shard-points"), shards).select(*_POINT, "copies", "shard")
+    common = F.col("copies") * _COMMON > total["rows"]
+    known = F.broadcast(placed.where(common).drop("copies"))
+    dealt = rows.join(known, _POINT).unionByName(
+        rows.join(known.drop("shard"), _POINT, "left_anti").join(placed.where(~common).drop("copies"), _POINT))
+    dealt = materialize(dealt.select("doc_id", F.col("text_size").alias("size"), "text_crc32", "shard",
+                                     F.xxhash64("doc_id").alias("place")), "dealt-documents")
+    return with_sum_before(dealt, "shard", "place", "doc_id", F.lit(1), total["rows"], "slot").select(
         "doc_id", "size", "text_crc32", "shard", F.col("slot").cast("long").alias("slot"))

@@ -84,6 +84,23 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark, monkeypatch):
         assert sum(r.size for r in own) == pytest.approx(sum(r.size for r in got) / 7, rel=0.02)
 
 
+def test_copies_share_a_shard(spark):
+    """Pairs and triples of copies from several sources stay whole; the copies of one text with a third of all bytes are dealt out."""
+    rng = random.Random(5)
+    texts = [" ".join(str(rng.random()) for _ in range(rng.randint(1, 40))) for _ in range(900)]
+    texts += [t for t in texts[:300] for _ in range(rng.randint(1, 2))] + ["hot " * 60] * 1200
+    docs = [(i, t, rng.choice(["en", "de", None]), rng.choice("abc"), "clash") for i, t in enumerate(texts)]
+    got = kd_shards(spark.createDataFrame(docs, DOCS).repartition(5), 8).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(texts)))
+    shards, sizes = {}, [0] * 8
+    for r in got:
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r.size
+    assert len(shards.pop("hot " * 60)) > 1
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes) - min(sizes) < 0.08 * sum(sizes) / 8
+
+
 def test_neighbours_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("shiftcast.llm.neighbours.CANDIDATE_BLOCK", 90)
     monkeypatch.setattr("shiftcast.llm.neighbours.QUERY_BLOCK", 5)
