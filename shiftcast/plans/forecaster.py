@@ -149,14 +149,29 @@ def score_tip_forecast(spark: SparkSession, tables_dir: str, epochs: int = DEFAU
     save(spark, trained, path)
     preds = score(spark, panel.filter(F.col("date") >= F.lit(start)), weather_df, path)
     if out_dir:
-        daily_dir = os.path.join(out_dir, "daily_forecast")
-        preds.write.mode("errorifexists").parquet(daily_dir)
-        preds = spark.read.parquet(daily_dir)
-        metrics.weekly_rollup(preds, pred="pred_tips", by=()).write.mode("errorifexists") \
-            .parquet(os.path.join(out_dir, "weekly_forecast"))
+        preds = write_forecasts(preds, out_dir)
     return preds.select("location_id", "city_id", "date", "daily_tips", "pred_tips")
 
 
+def write_forecasts(preds: DataFrame, out_dir: str) -> DataFrame:
+    """Write the daily forecasts and their weekly sums; returns the written daily ones."""
+    daily_dir = os.path.join(out_dir, "daily_forecast")
+    preds.write.mode("errorifexists").parquet(daily_dir)
+    preds = preds.sparkSession.read.parquet(daily_dir)
+    metrics.weekly_rollup(preds, pred="pred_tips", by=()).write.mode("errorifexists") \
+        .parquet(os.path.join(out_dir, "weekly_forecast"))
+    return preds
+
+
+def train_then_forecast(spark: SparkSession, panel: DataFrame, weather_df: DataFrame, out_dir: str, start: date = SCORING_START,
+                        epochs: int = DEFAULT_EPOCHS) -> DataFrame:
+    """Train on the rows before ``start`` and write all that training keeps; forecast the rows from then on with the saved model."""
+    trained = train(spark, panel.filter(F.col("date") < F.lit(start)), weather_df, epochs)
+    write_training_outputs(spark, trained, _predictions(trained), out_dir)
+    later = panel.filter(F.col("date") >= F.lit(start))
+    return write_forecasts(score(spark, later, weather_df, os.path.join(out_dir, "model")), out_dir)
+
+
 def saved_weeks(spark: SparkSession, run_dir: str) -> DataFrame:
     """The weekly forecasts that a scoring run saved; fails when they are absent or lack their values."""
     try:

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.operators import features, impute, ledger, metrics, reconcile, stations, weather
-from shiftcast.plans import features_flow, forecaster, landed, ledger_flow, outlook, stations_flow
+from shiftcast.plans import arriving_months, features_flow, forecaster, landed, ledger_flow, outlook, stations_flow
 from shiftcast.session import output_dir, scratch_path
 from shiftcast.sources import writers
 from shiftcast.sources.ledgers import read_ledgers, stack_records
-from shiftcast.sources.panel import read_panel_csv
+from shiftcast.sources.panel import read_panel_csv, read_panel_export
 from shiftcast.sources.station_exports import read_station_exports
 from shiftcast.sources.stations import read_catalog_documents
 from shiftcast.sources.tables import require_columns
@@ -283,3 +283,29 @@ def trained_forecast_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     writers.write_table(series.orderBy("list", "location_id", "week"), os.path.join(out, "series"))
     writers.write_table(metrics.relative_error_outliers(report), os.path.join(out, "relative_error_outliers"))
     return report
+
+
+def forecast_from_raw_sources(spark: SparkSession, tables_dir: str, epochs: int = forecaster.DEFAULT_EPOCHS) -> DataFrame:
+    """From ledgers, station catalogs and station exports to a trained model and its forecasts for the later rows.
+
+    Writes the panel, the cities' weather and station report, the model with its metrics, the daily and weekly forecasts, and
+    their error per location.
+    """
+    out = run_folder(spark, "forecast_from_raw_sources")
+    panel = _keep(ledger_flow.ledger_panel_doubles(spark, tables_dir), out, "ledger_panel")
+    _, city_w, _ = _station_outputs(spark, tables_dir, out)
+    columns = panel.select("date", "location_id", "city_id", "daily_sales", "daily_tips")
+    preds = forecaster.train_then_forecast(spark, columns, city_w, out, epochs=epochs)
+    report = forecaster.saved_forecast_report(spark, out)
+    writers.write_table(report.orderBy(F.col("mae_avg_per_day").asc_nulls_last(), "location_id"), os.path.join(out, "report"))
+    names = panel.select("location_id", "date", "location_name")
+    return preds.join(names, ["location_id", "date"]).select("location_id", "location_name", "city_id", "date", "daily_tips", "pred_tips")
+
+
+def score_arriving_months(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Forecast the landed panel month by month with the model saved at ``model_path``, and write the weekly forecast."""
+    out = run_folder(spark, "score_arriving_months")
+    daily = arriving_months.forecast_new_months(spark, read_panel_export(spark, tables_dir), read_weather_files(spark, tables_dir),
+                                                forecaster.SCORING_START, model_path, os.path.join(out, "forecasts"))
+    writers.write_table(metrics.weekly_rollup(daily, pred="pred_tips", by=()), os.path.join(out, "weekly_forecast"))
+    return daily.select("location_id", "city_id", "date", "pred_tips")
