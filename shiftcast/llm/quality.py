@@ -105,16 +105,37 @@ RULES: dict[str, Callable[[Texts, dict, np.ndarray], np.ndarray]] = {
     "symbols": _symbols, "duplicate_lines": _duplicate_lines, "capitals": _capitals, "compressible": _compressible}
 
 
-def order_rules(sample: list[str | None]) -> list[str]:
-    """The rules by rejected texts per second on a sample, most first."""
-    gain = dict.fromkeys(RULES, 0.0)
-    for t in texts(pa.record_batch([pa.array(sample, pa.string())], ["text"]), chunk_bytes=1 << 62):
-        stats, rows = base_stats(t), np.arange(len(t.offsets) - 1)
-        for name, rule in RULES.items():
-            began = time.perf_counter()
-            rejected = np.count_nonzero(rule(t, stats, rows))
-            gain[name] = rejected / (time.perf_counter() - began)
-    return sorted(RULES, key=lambda name: -gain[name])
+def _base_failed(stats: dict) -> np.ndarray:
+    return (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEAT_PCT * stats["n_words"])
+
+
+def _measure(sample_rows: int):
+    """Time the rules on a task's first texts that pass the base rules, and report each rule's rejections per second."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rejected, seconds, seen = dict.fromkeys(RULES, 0), dict.fromkeys(RULES, 1e-9), 0
+        for batch in batches:
+            for t in texts(batch.slice(0, sample_rows - seen)):
+                stats = base_stats(t)
+                rows = np.flatnonzero(~_base_failed(stats))
+                for name, rule in RULES.items():
+                    began = time.perf_counter()
+                    rejected[name] += int(np.count_nonzero(rule(t, stats, rows)))
+                    seconds[name] += time.perf_counter() - began
+            seen += batch.num_rows
+            if seen >= sample_rows:
+                break
+        if seen:
+            yield pa.record_batch([pa.array(list(RULES)), pa.array([rejected[name] / seconds[name] for name in RULES])], ["rule", "gain"])
+        for _ in batches:  # the worker expects its input to be read to the end
+            pass
+    return run
+
+
+def order_rules(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """The rules by rejected texts per second, most first, as the first task with rows finds them on ``sample_rows`` texts."""
+    measured = docs.select("text").mapInArrow(_measure(sample_rows), "rule string, gain double").take(len(RULES))
+    gain = {r["rule"]: r["gain"] for r in measured}
+    return sorted(RULES, key=lambda name: -gain.get(name, 0.0))
 
 
 def _judge(order: list[str]):
@@ -122,7 +143,7 @@ def _judge(order: list[str]):
         for batch in batches:
             for t in texts(batch):
                 stats = base_stats(t)
-                failed = (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEAT_PCT * stats["n_words"])
+                failed = _base_failed(stats)
                 reason = np.where(failed, "base", None).astype(object)
                 rows = np.flatnonzero(~failed)
                 for name in order:
@@ -141,10 +162,10 @@ def quality_verdicts(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFra
 
     Returns one row per input row: ``doc_id``, the five counts of ``base_stats``, ``base_failed`` (under 50 words, or
     over half of them repeated), ``kept``, and ``rejected_by``, the first rule of the cascade that failed. Null and
-    empty texts have no words and fail. ``sample_rows`` texts set the order of the rules.
+    empty texts have no words and fail. ``sample_rows`` texts set the order of the rules. Since times are measured, a text
+    that several rules reject can get another ``rejected_by`` in another run; ``kept`` stays the same.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    order = order_rules([r["text"] for r in docs.select("text").limit(sample_rows).collect()])
-    return docs.mapInArrow(_judge(order), "doc_id long, " + ", ".join(f"{s} long" for s in STATS)
+    return docs.mapInArrow(_judge(order_rules(docs, sample_rows)), "doc_id long, " + ", ".join(f"{s} long" for s in STATS)
                            + ", base_failed boolean, kept boolean, rejected_by string")

@@ -103,9 +103,45 @@ def test_regular_lines_are_told_apart(spark):
     assert {r.doc_id: r.n_dup_lines for r in got} == {0: 0, 1: 1}
 
 
-def test_rules_that_reject_more_per_second_come_first():
-    assert order_rules(["$$ ## " * 30] * 50)[0] == "symbols"
-    assert len(order_rules([])) == 4
+def rejecting_rules(text: str) -> set[str]:
+    """The rules that reject a text, each worked out alone."""
+    n_words, _, n_symbols, n_dup_lines, _ = counts_of(text)
+    lines = [x for x in text.split("\n") if re.search(WORD, x)]
+    data = text.encode()
+    found = {"symbols": n_symbols > 0.1 * n_words, "duplicate_lines": n_dup_lines > 0.3 * len(lines),
+             "capitals": len(re.findall("[A-Z]", text)) > 0.5 * len(re.findall("[A-Za-z]", text)),
+             "compressible": len(zlib.compress(data, 1)) < 0.15 * len(data)}
+    return {name for name, rejects in found.items() if rejects}
+
+
+def test_verdicts_equal_each_rule_alone(spark):
+    """Invented texts that pass the base rules, of which some break one rule or several."""
+    rng = random.Random(11)
+    words = lambda n: [f"w{rng.randrange(10**6)}é" for _ in range(n)]
+    texts = []
+    for i in range(60):
+        own = words(rng.randint(55, 90))
+        if i % 3 == 0:
+            own = [w + "#" * (rng.random() < 0.15) for w in own]
+        if i % 4 == 0:
+            own = [w.upper() + "AB" * rng.randint(0, 2) for w in own]
+        lines = [" ".join(own[k:k + 9]) for k in range(0, len(own), 9)] + ["same"] * rng.choice([0, 0, 2, 3, 5, 9])
+        texts.append("\n".join(lines))
+    texts += [" ".join("a" * k for k in range(100, 160)), " ".join(words(50)), " ".join(words(49))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    hit = set()
+    for r in quality_verdicts(docs.repartition(4), sample_rows=7).collect():
+        rejecting = rejecting_rules(texts[r.doc_id])
+        hit |= rejecting
+        assert r.kept == (not r.base_failed and not rejecting)
+        assert r.kept or r.rejected_by in ({"base"} if r.base_failed else rejecting)
+    assert len(hit) == 4
+
+
+def test_rules_that_reject_more_per_second_come_first(spark):
+    texts = [(" ".join(f"{i}$x{k}" for k in range(60)),) for i in range(50)]
+    assert order_rules(spark.createDataFrame(texts, "text string"))[0] == "symbols"
+    assert len(order_rules(spark.createDataFrame([], "text string"))) == 4
 
 
 def test_empty_tables(spark):
