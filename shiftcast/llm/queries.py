@@ -27,7 +27,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages to WARC files and report every record as read back from them."""
     folder = warc.write_pages(read_table(spark, tables_dir, "pages"), scratch_path(spark, "warc"))
-    return warc.read_pages(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return warc.read_pages(spark, folder, with_html=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Network:

@@ -18,19 +18,21 @@ from math import ceil
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftcast.session import materialize, ship_package
 
 FILE_BYTES = 64 << 20
 SHARD_RECORDS = 4_096
-MAX_SHARDS = 1_000
+#: More tasks than this would not be started faster than they end; beyond it, shards grow.
+MAX_SHARDS = 25_000
 MIN_REVISIT_BYTES = 0
 RECORD_DATE = "2024-01-01T00:00:00Z"
 MANIFEST = "manifest.jsonl"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
-_BOUND_SAMPLE = 100_000
+_BOUND_SAMPLE = 500_000
+_BATCH_BYTES = 16 << 20
 
 
 def open_store(folder: str) -> tuple[pafs.FileSystem, str]:
@@ -61,6 +63,17 @@ def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields) + "\r\n").encode() + body + b"\r\n\r\n"
 
 
+def _bounds_up_to(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
+    if not bounds:
+        return F.lit(0)
+    listed = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))]
+    # Steps beyond the list find null, which counts as greater.
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0),
+                       lambda at, step: F.when(F.get(listed, at + step - 1) <= value, at + step).otherwise(at))
+
+
 def _write_shards(folder: str, file_bytes: int):
     """Write sorted records; each record is a gzip member of its own. A row with ``refers_to`` precedes the page it marks."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +126,10 @@ def write_pages(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, min
     rows = keys.count()
     shards = min(MAX_SHARDS, ceil(rows / SHARD_RECORDS))
     every = ceil(rows / _BOUND_SAMPLE)
-    sample = sorted(r[0] for r in keys.where(F.pmod(F.xxhash64("page_id"), F.lit(max(every, 1))) == 0).select("page_id").collect())
+    sampled = keys.where(F.pmod(F.xxhash64("page_id"), F.lit(max(every, 1))) == 0).select("page_id").toArrow()
+    sample = sorted(sampled.column("page_id").to_pylist())
     bounds = sorted({sample[len(sample) * i // shards] for i in range(1, shards)}) if sample else []
-    bound_list = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<long>")
-    shard = F.size(F.filter(bound_list, lambda b: b <= F.col("page_id")))
+    shard = _bounds_up_to(bounds, F.col("page_id"))
     # Revisit marks travel beside the pages and meet them in the sort, so every payload is shuffled once.
     sorted_pages = (pages.unionByName(revisits, allowMissingColumns=True).withColumn("shard", shard)
                     .repartitionById(len(bounds) + 1, "shard")
@@ -148,15 +161,16 @@ def parse(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, body.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else body
 
 
-def _read_files(folder: str):
+def _read_files(folder: str, with_html: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_store(folder)
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                            ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("html", pa.string())])
+                            ("payload_digest", pa.string()), ("payload_bytes", pa.int64())] + [("html", pa.string())] * with_html)
         page = lambda name: int(name[len("<urn:page:"):-1])
         for batch in batches:
             for file in batch.column("file").to_pylist():
                 rows: list[tuple] = []
+                held = 0
                 with store.open_input_stream(f"{root}/{file}", compression=None) as raw, gzip.GzipFile(fileobj=raw) as stream:
                     for fields, payload in parse(stream):
                         revisit = fields["WARC-Type"] == "revisit"
@@ -165,25 +179,27 @@ def _read_files(folder: str):
                         if not revisit and payload_digest(payload) != digest:
                             raise ValueError(f"damaged record {fields['WARC-Record-ID']} in {file}")
                         rows.append((page(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"],
-                                     page(fields["WARC-Refers-To"]) if revisit else None, digest, size, None if revisit else payload.decode()))
-                        if len(rows) == 1_000:
+                                     page(fields["WARC-Refers-To"]) if revisit else None, digest, size)
+                                    + ((None if revisit else payload.decode(),) if with_html else ()))
+                        held += len(payload) * with_html
+                        if len(rows) == 1_000 or held >= _BATCH_BYTES:
                             yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-                            rows = []
+                            rows, held = [], 0
                 if rows:
                     yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
     return run
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str, with_html: bool = True) -> DataFrame:
     """Read the archives that the manifest of ``folder`` lists, and check every stored payload against its digest.
 
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes`` and ``html``,
-    which is null for revisits.
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes`` and, unless
+    it is not wanted, ``html``, which is null for revisits.
     """
     ship_package(spark)
     store, root = open_store(folder)
     with store.open_input_stream(f"{root}/{MANIFEST}") as manifest:
         files = [(json.loads(line)["file"],) for line in manifest.read().splitlines()]
     listed = spark.createDataFrame(files, "file string").repartition(max(1, len(files)))
-    return listed.mapInArrow(_read_files(folder), "page_id long, url string, record_type string, refers_to long, "
-                                                  "payload_digest string, payload_bytes long, html string")
+    return listed.mapInArrow(_read_files(folder, with_html), "page_id long, url string, record_type string, refers_to long, "
+                                                             "payload_digest string, payload_bytes long" + ", html string" * with_html)

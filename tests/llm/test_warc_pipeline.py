@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shiftcast.llm import warc
@@ -29,10 +30,18 @@ def test_pages_survive_the_round_trip(spark, monkeypatch):
         assert (r.record_type, r.refers_to) == (("response", None) if response == page_id else ("revisit", response))
         assert r.html == (payload.decode() if response == page_id else None)
     assert not got
+    brief = warc.read_pages(spark, folders[0], with_html=False)
+    assert "html" not in brief.columns and brief.count() == len(rows)
     files = [{f: open(f"{folder}/{f}", "rb").read() for f in os.listdir(folder) if not f.startswith(".")} for folder in folders]
     assert files[0] == files[1] and len(files[0]) > 5 and not any(f.startswith("_temporary") for f in files[0])
 
 
+def test_shard_numbers_equal_a_linear_count(spark):
+    for bounds in ([], [5], [-3, 0, 5], list(range(-40, 60, 7))):
+        got = spark.range(-50, 70).select("id", warc._bounds_up_to(bounds, F.col("id")).alias("n")).collect()
+        assert all(r.n == sum(b <= r.id for b in bounds) for r in got)
+
+
 def test_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_pages(spark, warc.write_pages(empty, tempfile.mkdtemp(prefix="warc-") + "/none")).collect() == []
