@@ -56,7 +56,8 @@ def impute_sales_tips(panel: DataFrame, default_rate: float = DEFAULT_TIP_RATE,
     if location_rates is None:
         location_rates = tip_rate_stats(rated)
     if global_rate is None:
-        _, global_rate = global_tip_rate(rated, default_rate)
+        median = global_exact_median(rated, "tip_rate")
+        global_rate = default_rate if median is None else median
     rates = location_rates.select("location_id", F.col("tip_rate_median").alias("__rl"))
     joined = rated.join(rates, "location_id", "left")
     s, t, rl, rg = F.col("daily_sales"), F.col("daily_tips"), F.col("__rl"), F.lit(float(global_rate))

@@ -21,6 +21,11 @@ def panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_panel_export(spark, tables_dir)
 
 
+def panel_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed panel written once, for flows that read it several times."""
+    return materialize(panel(spark, tables_dir), "typed-panel")
+
+
 def coerce_amount_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct amount text of the landed panel with its parsed value."""
     raw = read_table(spark, tables_dir, "panel_export")
@@ -35,7 +40,7 @@ def weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attached(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Panel rows with their city's weather for the same date (no filling)."""
-    p = panel(spark, tables_dir)
+    p = panel_table(spark, tables_dir)
     return weather.attach_weather(p, weather_table(spark, tables_dir)).select(*ATTACHED_COLS)
 
 
@@ -63,7 +68,7 @@ def enriched_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed panel with missing amounts imputed from tip rates, written once."""
-    return materialize(impute.impute_sales_tips(panel(spark, tables_dir)), "imputed-panel")
+    return materialize(impute.impute_sales_tips(panel_table(spark, tables_dir)), "imputed-panel")
 
 
 def enriched_imputed(spark: SparkSession, tables_dir: str) -> DataFrame:
