@@ -117,6 +117,21 @@ def test_a_pass_averages_blocks_by_their_rows(spark):
         np.testing.assert_allclose(r["values"], sum(n * e for n, e in own) / sum(n for n, _ in own), rtol=1e-9, atol=1e-12)
 
 
+@pytest.mark.parametrize("rows_per_block", [1000, 300])
+def test_passes_share_spark_jobs(spark, rows_per_block):
+    """Most of a short pass would be the start of its jobs."""
+    jobs = []
+    for epochs in (2, 22):
+        group = f"fit-{rows_per_block}-{epochs}"
+        spark.sparkContext.setJobGroup(group, group)
+        result = train.fit(_made_up_rows(spark, 700), epochs=epochs, seed=5, rows_per_block=rows_per_block)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert [h["pass"] for h in result.history] == list(range(1, epochs + 1))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert result.history[-1]["train_loss"] < result.history[0]["train_loss"]
+    assert jobs[1] - jobs[0] < 10
+
+
 def test_the_kept_pass(spark):
     """The lowest validation loss wins, earliest on ties; without validation rows the last pass is kept."""
     row = ([0.5] * nw.N_FEATURES, 0, 0, 10.0, 40.0)
