@@ -4,7 +4,9 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from shiftcast.operators import ledger
 from shiftcast.plans import jobs
 from shiftcast.session import OUTPUT_DIR_CONF
 from tests.conftest import data_root
@@ -64,3 +66,13 @@ def test_dedupe_quarantines_orphans(spark, out_root):
     quarantine = spark.read.parquet(os.path.join(out_root, run, "quarantine"))
     assert quarantine.filter("reason = 'shift_id not in shifts'").count() == quarantine.count()
     assert clean.join(quarantine, ["ledger", "record_id"], "inner").count() == 0
+
+
+def test_larger_ledgers_are_deduped_in_more_tasks(spark):
+    """The number of records in a task stays bounded, and copies still count once."""
+    records = spark.range(2000).select(F.lit("sales").alias("ledger"), (F.col("id") % 1000).alias("record_id"),
+                                       (F.col("id") % 1000 % 500).alias("shift_id"), F.lit(1).cast("decimal(18,2)").alias("amount"))
+    shifts = spark.range(400).select(F.col("id").alias("shift_id"), F.lit(7).alias("location_id"), F.lit("2025-01-01").cast("date").alias("day"))
+    counted = ledger.counted_records(records, shifts, records_per_task=100)
+    assert counted.rdd.getNumPartitions() >= 20
+    assert counted.count() == counted.select("record_id").distinct().count() == 800
