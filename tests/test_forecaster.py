@@ -125,7 +125,11 @@ def test_passes_share_spark_jobs(spark, rows_per_block):
         group = f"fit-{rows_per_block}-{epochs}"
         spark.sparkContext.setJobGroup(group, group)
         result = train.fit(_made_up_rows(spark, 700), epochs=epochs, seed=5, rows_per_block=rows_per_block)
-        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        tracker = spark.sparkContext.statusTracker()
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+        # No stage has tasks for every pass, which would read all models again for their losses.
+        assert max(s.numTasks for s in stages if s) < 20
         assert [h["pass"] for h in result.history] == list(range(1, epochs + 1))
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert result.history[-1]["train_loss"] < result.history[0]["train_loss"]
