@@ -37,14 +37,16 @@ def sales_day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def net_event_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg, records = _inputs(spark, tables_dir)
-    totals = ledger.daily_ledger_totals(records, ledger.eligible_shifts(lg.shifts))
-    return ledger.net_event_amounts(totals, ledger.eligible_locations(lg.locations))
+    tasks = ledger.tasks_for(records)
+    totals = ledger.daily_ledger_totals(records, ledger.eligible_shifts(lg.shifts), tasks)
+    return ledger.net_event_amounts(totals, ledger.eligible_locations(lg.locations), tasks)
 
 
 def event_netting_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     lg, records = _inputs(spark, tables_dir)
-    totals = ledger.daily_ledger_totals(records, ledger.eligible_shifts(lg.shifts))
-    return ledger.event_netting_impact(totals, ledger.eligible_locations(lg.locations))
+    tasks = ledger.tasks_for(records)
+    totals = ledger.daily_ledger_totals(records, ledger.eligible_shifts(lg.shifts), tasks)
+    return ledger.event_netting_impact(totals, ledger.eligible_locations(lg.locations), tasks)
 
 
 def city_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:

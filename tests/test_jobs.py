@@ -76,3 +76,19 @@ def test_larger_ledgers_are_deduped_in_more_tasks(spark):
     counted = ledger.counted_records(records, shifts, records_per_task=100)
     assert counted.rdd.getNumPartitions() >= 20
     assert counted.count() == counted.select("record_id").distinct().count() == 800
+
+
+def test_larger_ledgers_are_totalled_and_netted_in_more_tasks(spark):
+    """The number of location-days in a task stays bounded, and the amounts are those of small ledgers."""
+    records = spark.range(2000).select(F.lit("sales").alias("ledger"), F.col("id").alias("record_id"), (F.col("id") % 500).alias("shift_id"),
+                                       F.col("id").cast("decimal(18,2)").alias("amount"))
+    shifts = spark.range(500).select(F.col("id").alias("shift_id"), (F.col("id") % 50).alias("location_id"),
+                                     F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") / 100).cast("int")).alias("day"))
+    linked = spark.range(25).select("id", (F.col("id") + 25).alias("event_location_id"))
+    tasks = ledger.tasks_for(records, records_per_task=100)
+    assert tasks >= 20 and ledger.tasks_for(records) is None
+    totals = ledger.daily_ledger_totals(records, shifts, tasks)
+    netted = ledger.net_event_amounts(totals, linked, tasks)
+    assert totals.rdd.getNumPartitions() == netted.rdd.getNumPartitions() == tasks
+    small = ledger.net_event_amounts(ledger.daily_ledger_totals(records, shifts), linked)
+    assert netted.schema == small.schema and sorted(netted.collect()) == sorted(small.collect())
