@@ -184,3 +184,8 @@ def test_every_row_trains(monkeypatch):
                       rng.normal(10, 1, n), nw.Hyper(), rng)
         assert sorted(seen) == list(range(n))
         assert state.params["b3"] != before and all(np.isfinite(v).all() for v in state.params.values())
+
+
+def test_blocks_keep_all_cores_busy():
+    rows = train.ROWS_PER_BLOCK
+    assert [train.blocks_for(n, 12) for n in (0, 10, rows, 2 * rows, 10 * rows, 13 * rows, 100 * rows)] == [1, 1, 1, 2, 12, 12, 96]
