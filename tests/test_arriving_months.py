@@ -3,6 +3,7 @@
 import math
 import os
 import tempfile
+import threading
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.model import store
 from shiftcast.plans import arriving_months, forecaster, jobs
-from shiftcast.session import OUTPUT_DIR_CONF
+from shiftcast.session import OUTPUT_DIR_CONF, side_by_side
 from shiftcast.sources.panel import read_panel_export
 from shiftcast.sources.weather_files import read_weather_files
 from tests.conftest import data_root
@@ -45,6 +46,30 @@ def test_months_are_forecast_once_from_what_was_known(spark):
     assert sorted(map(key, two)) == sorted(map(key, rows)) and all(math.isfinite(r.pred_tips) for r in two)
 
 
+def test_new_months_are_forecast_at_the_same_time(spark, monkeypatch):
+    """Two months wait for each other; they are added oldest first."""
+    both, added = threading.Barrier(2, timeout=60), []
+
+    def write_month(panel, weather_df, month, model, table):
+        both.wait()
+        return f"{month}"
+
+    monkeypatch.setattr(arriving_months.store, "load_model", lambda spark, path: None)
+    monkeypatch.setattr(arriving_months, "_write_month", write_month)
+    monkeypatch.setattr(arriving_months, "_add_month", lambda spark, month, folder, table: added.append((month, folder)))
+    panel = spark.createDataFrame([(date(2025, 4, 2),), (date(2025, 3, 1),), (date(2025, 2, 1),)], "date date")
+    arriving_months.forecast_new_months(spark, panel, panel, date(2025, 3, 1), "", tempfile.mkdtemp(prefix="months-"))
+    assert added == [(date(2025, 3, 1), "2025-03-01"), (date(2025, 4, 1), "2025-04-01")]
+
+
+def test_steps_run_side_by_side(spark):
+    both = threading.Barrier(2, timeout=60)
+    count = lambda n: lambda: (both.wait(), spark.range(n).count())[1]
+    assert list(side_by_side(spark, [count(3), count(5)])) == [3, 5]
+    with pytest.raises(ZeroDivisionError):
+        list(side_by_side(spark, [lambda: 1 / 0, lambda: 1]))
+
+
 def test_forecast_from_the_raw_tables(spark):
     tables = os.path.join(data_root(), "odd")
     root = tempfile.mkdtemp(prefix="raw-")
