@@ -92,3 +92,17 @@ def test_larger_ledgers_are_totalled_and_netted_in_more_tasks(spark):
     assert totals.rdd.getNumPartitions() == netted.rdd.getNumPartitions() == tasks
     small = ledger.net_event_amounts(ledger.daily_ledger_totals(records, shifts), linked)
     assert netted.schema == small.schema and sorted(netted.collect()) == sorted(small.collect())
+
+
+def test_days_of_larger_ledgers_are_found_in_more_tasks(spark):
+    """The number of shift ids in a task stays bounded, and the days are those of small ledgers."""
+    records = spark.range(2000).select(F.when(F.col("id") % 2 == 0, "sales").otherwise("tips").alias("ledger"), F.col("id").alias("shift_id"))
+    shifts = spark.range(2000).select(F.col("id").alias("shift_id"), F.date_add(F.lit("2025-01-01").cast("date"), (F.col("id") % 10).cast("int")).alias("day"))
+    group = "days"
+    spark.sparkContext.setJobGroup(group, group)
+    days = ledger.sales_day_spine(records, shifts, tasks=23).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert 23 in [s.numTasks for s in stages if s]
+    assert len(days) == 5 and sorted(days) == sorted(ledger.sales_day_spine(records, shifts).collect())
