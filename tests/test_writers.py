@@ -40,3 +40,14 @@ def test_metrics_stack_daily_and_weekly(spark):
     back = {r["level"]: r for r in spark.read.json(out).collect()}
     assert back["daily"]["mae"] == 1.5 and back["daily"]["bias"] is None
     assert back["weekly"]["bias"] == 0.1
+
+
+def test_files_of_a_panel_export_stay_small(spark, monkeypatch):
+    """A reader takes a whole file at once, so a task with many rows writes several files."""
+    monkeypatch.setattr(writers, "PANEL_RECORDS_PER_FILE", 2)
+    df = spark.range(5).selectExpr("id location_id", "date'2024-05-01' date", "1.5D daily_sales", "null::double daily_tips").coalesce(1)
+    out = os.path.join(tempfile.mkdtemp(prefix="writers-"), "panel")
+    writers.write_panel_export(df, out)
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 3
+    back = spark.read.option("header", True).csv(out)
+    assert sorted(int(r["location_id"]) for r in back.collect()) == [0, 1, 2, 3, 4]
