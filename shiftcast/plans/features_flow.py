@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftcast.operators import features, impute, metrics, open_days, rolling, scaling, split, weather
+from shiftcast.operators import features, impute, ledger, metrics, open_days, rolling, scaling, split, weather
 from shiftcast.plans import landed, ledger_flow, stations_flow
 from shiftcast.session import materialize
 
@@ -200,8 +200,12 @@ def rain_tip_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trailing_mean_backtest(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k locations whose trailing-mean tip forecast misses most per day, week by week."""
     panel = ledger_flow.ledger_panel_doubles(spark, tables_dir)
-    imputed = impute.impute_sales_tips(panel).select("location_id", "city_id", "date", "daily_tips")
-    feats = rolling.fallback_baseline(rolling.trailing_stats(imputed.repartition("location_id")))
+    # Joins and windows sort each task's rows, so over larger panels the rows are dealt among more tasks.
+    tasks = ledger.tasks_for(panel)
+    _, global_rate = impute.global_tip_rate(impute.with_tip_rate(panel))
+    imputed = impute.impute_sales_tips(ledger.dealt(panel, tasks, "location_id"), global_rate=global_rate)
+    history = rolling.weekday_mean(rolling.trailing_stats(imputed.select("location_id", "city_id", "date", "daily_tips")))
+    feats = rolling.fallback_baseline(ledger.dealt(history, tasks, "city_id", "date"))
     pred = feats.withColumn("pred", F.coalesce(F.col("ma_7_fallback"), F.lit(0.0)))
     perf = metrics.location_performance(metrics.weekly_rollup(pred, by=()))
     top = metrics.top_k(perf, "mae_avg_per_day", k, True)
