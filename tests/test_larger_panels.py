@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from shiftcast.operators import ledger
+from shiftcast.operators import ledger, weather
 from shiftcast.plans import features_flow, ledger_flow
 
 TASKS = 23
@@ -34,3 +34,12 @@ def test_backtest_of_a_larger_panel(spark, monkeypatch):
     assert TASKS not in small and large.count(TASKS) >= 2
     rounded = lambda found: [[round(v, 9) for v in r] for r in found]
     assert len(rows) == 10 and rounded(rows) == rounded(expected)
+
+
+def test_weather_gaps_of_a_larger_panel(spark):
+    n = F.xxhash64("location_id", "date")
+    joined = _panel(spark).withColumns({m: F.when(n % 5 == i, n % 30 + 0.5) for i, m in enumerate(weather.MEASURES)})
+    expected, small = _run(spark, "small-weather", lambda: weather.fill_weather_panel_scope(joined))
+    rows, large = _run(spark, "large-weather", lambda: weather.fill_weather_panel_scope(joined, tasks=TASKS))
+    assert TASKS not in small and large.count(TASKS) >= 2
+    assert rows == expected
