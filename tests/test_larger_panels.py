@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from shiftcast.operators import ledger, weather
 from shiftcast.plans import features_flow, ledger_flow
+from shiftcast.sources.panel import typed_panel
 
 TASKS = 23
 
@@ -43,3 +44,12 @@ def test_weather_gaps_of_a_larger_panel(spark):
     rows, large = _run(spark, "large-weather", lambda: weather.fill_weather_panel_scope(joined, tasks=TASKS))
     assert TASKS not in small and large.count(TASKS) >= 2
     assert rows == expected
+
+
+def test_first_lines_of_a_larger_landed_panel(spark):
+    raw = _panel(spark).select(*(F.col(c).cast("string").alias(c) for c in ("date", "daily_sales", "daily_tips")), "location_id", "city_id")
+    raw = raw.withColumn("line_no", F.lit(1)).unionByName(raw.withColumns({"line_no": F.lit(2), "daily_tips": F.lit("0")}))
+    expected, small = _run(spark, "small-landed", lambda: typed_panel(raw))
+    rows, large = _run(spark, "large-landed", lambda: typed_panel(raw, TASKS))
+    assert TASKS not in small and TASKS in large
+    assert len(rows) == 1200 and rows == expected
